@@ -1,0 +1,4 @@
+-- uses: store_extract
+SELECT (SELECT count(*) FROM inventory_master) AS inventory_rows,
+       (SELECT count(*) FROM store_extract) AS extract_rows,
+       (SELECT count(DISTINCT coalesce(inv_scancode, '')) FROM inventory_master) AS report_rows
