@@ -241,7 +241,11 @@ def price_sheet_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def price_sheet_validation(spark: SparkSession, source_dir: str) -> DataFrame:
-    return sheets.price_sheet_validation(_sheet(spark, source_dir))
+    """Validation of every line; invalid lines and their reason also go to a quarantine table."""
+    sheet = _sheet(spark, source_dir)
+    quarantine = sheet.withColumn("reason", sheets.validation_reason()).where("reason IS NOT NULL")
+    quarantine.write.mode("overwrite").parquet(job_location(spark, "price_sheet_quarantine", source=source_dir))
+    return sheets.price_sheet_validation(sheet)
 
 
 def late_sheet_lines(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -298,3 +302,150 @@ def source_quality_counts(spark: SparkSession, source_dir: str, as_of: Day = Non
         .parquet(history)
     )
     return spark.read.parquet(history).where(F.col("run_date") == F.lit(day)).select("table_name", "check_name", "n")
+
+
+# --- loading, publishing and the monthly run ----------------------------------
+
+def source_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load every source into a typed table, quarantining rows that break the declared schema.
+
+    A rerun replaces the previous load.  Counts come from the written
+    tables, whose row counts Parquet keeps in its footers.
+    """
+    from pyspark.sql import functions as F
+
+    from shelfwise.schemas import SOURCES
+    from shelfwise.sources.catalog import source_path
+    from shelfwise.sources.ingest import accepted, enforce_schema, rejected
+
+    root = job_location(spark, "source_ingest", source=source_dir)
+    parts = []
+    for name, schema in SOURCES.items():
+        annotated = enforce_schema(spark.read.parquet(source_path(source_dir, name)), schema)
+        accepted(annotated).write.mode("overwrite").parquet(f"{root}/typed/{name}")
+        rejected(annotated).write.mode("overwrite").parquet(f"{root}/quarantine/{name}")
+        written = spark.read.parquet(f"{root}/typed/{name}").select(F.lit(1).alias("w"), F.lit(0).alias("r"))
+        refused = spark.read.parquet(f"{root}/quarantine/{name}").select(F.lit(0).alias("w"), F.lit(1).alias("r"))
+        parts.append(
+            written.unionByName(refused).agg(
+                F.lit(name).alias("table_name"),
+                F.count(F.lit(1)).alias("rows_read"),
+                F.coalesce(F.sum("w"), F.lit(0)).cast("bigint").alias("rows_written"),
+                F.coalesce(F.sum("r"), F.lit(0)).cast("bigint").alias("rows_rejected"),
+            )
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def monthly_report_publish(spark: SparkSession, source_dir: str, as_of: Day = None) -> DataFrame:
+    """Publish the ``as_of`` month of the report snapshot table and return that month as published."""
+    from shelfwise.plans.publish import publish_month
+
+    table = job_location(spark, "report_snapshots", source=source_dir)
+    return publish_month(spark, _report(spark, source_dir, as_of), table, as_of)
+
+
+def monthly_run(spark: SparkSession, source_dir: str, as_of: Day = None) -> DataFrame:
+    """The monthly run: publish the report month, export it, quarantine and audit sheet lines, summarise.
+
+    Every step replaces its own output, so a run stopped part way is simply
+    started again.  Returns one summary row.
+    """
+    from pyspark.sql import functions as F
+
+    from shelfwise.functions.dates import period_label
+    from shelfwise.plans.publish import export_csv, publish_month
+
+    day = as_date(as_of)
+    cat = load_catalog(spark, source_dir)
+    root = job_location(spark, "monthly_run", source=source_dir)
+    report = publish_month(
+        spark, report_plans.item_report(cat.inventory, cat.tax_links, cat.family_lines, day), f"{root}/report_snapshots", day
+    )
+    export_csv(report_plans.present(report_plans.report_order(report)), f"{root}/exports/{day:%Y-%m}/report", mode="overwrite")
+
+    validated = cat.price_sheet.withColumn("reason", sheets.validation_reason())
+    validated.where("reason IS NOT NULL").write.mode("overwrite").parquet(f"{root}/quarantine/{day:%Y-%m}")
+    current = audit_plans.current_lines(cat.price_sheet)
+    audit = audit_plans.price_audit(report, current)
+    audit.write.mode("overwrite").parquet(f"{root}/audits/{day:%Y-%m}")
+    audit = spark.read.parquet(f"{root}/audits/{day:%Y-%m}")
+    valid_ids = validated.where("reason IS NULL").select("line_id")
+    export_csv(
+        audit.join(valid_ids, "line_id", "left_semi").orderBy("sheet_id", "line_no"),
+        f"{root}/exports/{day:%Y-%m}/audit",
+        mode="overwrite",
+    )
+
+    one = F.lit(1)
+    counts = (
+        report.select(F.lit("r").alias("k"), (F.col("zero_mover") == "Yes").alias("flag"))
+        .unionByName(audit.select(F.lit("a").alias("k"), F.col("matched").alias("flag")))
+        .unionByName(
+            spark.read.parquet(f"{root}/quarantine/{day:%Y-%m}").select(F.lit("q").alias("k"), F.lit(True).alias("flag"))
+        )
+    )
+    return counts.agg(
+        period_label(day).alias("run_label"),
+        F.count(F.when(F.col("k") == "r", one)).alias("report_rows"),
+        F.count(F.when((F.col("k") == "r") & F.col("flag"), one)).alias("zero_movers"),
+        F.count(F.when(F.col("k") == "a", one)).alias("audit_lines"),
+        F.count(F.when((F.col("k") == "a") & F.col("flag"), one)).alias("matched_lines"),
+        F.count(F.when(F.col("k") == "q", one)).alias("invalid_lines"),
+    )
+
+
+# --- streaming ---------------------------------------------------------------
+
+def _stream_root(spark: SparkSession, job: str, source_dir: str, **params: object) -> str:
+    return job_location(spark, job, source=source_dir, **params)
+
+
+def inventory_stream_latest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Latest-sold row per scan code, maintained by a streaming job over the inventory source."""
+    from shelfwise.streaming import jobs as streams
+
+    return streams.inventory_stream_latest(
+        spark, source_dir, _stream_root(spark, "inventory_stream_latest", source_dir),
+        pattern="inventory_master.parquet",
+    )
+
+
+def store_tax_stream_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per-store tax status maintained by a streaming job over the tax links."""
+    from shelfwise.streaming import jobs as streams
+
+    return streams.store_tax_stream_status(
+        spark,
+        source_dir,
+        _inventory(spark, source_dir),
+        _stream_root(spark, "store_tax_stream_status", source_dir),
+        pattern="item_tax_links.parquet",
+    )
+
+
+def sheet_arrivals_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily received lines per vendor, maintained by a streaming job over the sheet lines."""
+    from shelfwise.streaming import jobs as streams
+
+    return streams.sheet_arrivals_daily(
+        spark, source_dir, _stream_root(spark, "sheet_arrivals_daily", source_dir),
+        pattern="price_sheet_lines.parquet",
+    )
+
+
+def price_sheet_stream_audit(spark: SparkSession, source_dir: str, as_of: Day = None) -> DataFrame:
+    """Current audited row per sheet line, maintained by a streaming job over the sheet lines.
+
+    The report side is built once for the run and kept as a table so every
+    micro-batch audits against the same report.
+    """
+    from shelfwise.streaming import jobs as streams
+
+    day = as_date(as_of)
+    root = _stream_root(spark, "price_sheet_stream_audit", source_dir, as_of=day)
+    report = replace_table(spark, _report(spark, source_dir, day), f"{root}/report")
+    return streams.price_sheet_stream_audit(spark, source_dir, report, root, pattern="price_sheet_lines.parquet")
