@@ -449,3 +449,43 @@ def price_sheet_stream_audit(spark: SparkSession, source_dir: str, as_of: Day =
     root = _stream_root(spark, "price_sheet_stream_audit", source_dir, as_of=day)
     report = replace_table(spark, _report(spark, source_dir, day), f"{root}/report")
     return streams.price_sheet_stream_audit(spark, source_dir, report, root, pattern="price_sheet_lines.parquet")
+
+
+# --- item groups ---------------------------------------------------------------
+
+def linked_item_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    from shelfwise.plans import groups
+
+    return groups.linked_item_groups(_inventory(spark, source_dir))
+
+
+def duplicate_item_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    from shelfwise.plans import groups
+
+    return groups.duplicate_item_groups(_inventory(spark, source_dir))
+
+
+# --- approximate and sampled views ------------------------------------------------
+
+def approx_distinct_codes_by_department(spark: SparkSession, source_dir: str) -> DataFrame:
+    from shelfwise.plans import approx
+
+    return approx.approx_distinct_codes_by_department(_inventory(spark, source_dir))
+
+
+def approx_margin_quantiles(spark: SparkSession, source_dir: str, as_of: Day = None) -> DataFrame:
+    from shelfwise.plans import approx
+
+    return approx.approx_margin_quantiles(_report(spark, source_dir, as_of))
+
+
+def approx_top_suppliers(spark: SparkSession, source_dir: str, k: int = 20) -> DataFrame:
+    from shelfwise.plans import approx
+
+    return approx.approx_top_suppliers(_inventory(spark, source_dir), k)
+
+
+def sample_items_by_department(spark: SparkSession, source_dir: str, as_of: Day = None, fraction: float = 0.02, seed: int = 20251101) -> DataFrame:
+    from shelfwise.plans import approx
+
+    return approx.sample_items_by_department(_report(spark, source_dir, as_of), fraction, seed)
