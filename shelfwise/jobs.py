@@ -489,3 +489,37 @@ def sample_items_by_department(spark: SparkSession, source_dir: str, as_of: Day
     from shelfwise.plans import approx
 
     return approx.sample_items_by_department(_report(spark, source_dir, as_of), fraction, seed)
+
+
+# --- suggestions, scores and near duplicates ------------------------------------
+
+def margin_anomaly_flags(spark: SparkSession, source_dir: str) -> DataFrame:
+    from shelfwise.plans import models
+
+    return models.margin_anomaly_flags(_inventory(spark, source_dir))
+
+
+def retail_price_suggestion(spark: SparkSession, source_dir: str, as_of: Day = None) -> DataFrame:
+    from shelfwise.plans import models
+
+    return models.retail_price_suggestion(_inventory(spark, source_dir), _current_audit(spark, source_dir, as_of))
+
+
+def sub_dept_suggestion(spark: SparkSession, source_dir: str, as_of: Day = None) -> DataFrame:
+    from shelfwise.plans import models
+
+    audit = _current_audit(spark, source_dir, as_of)
+    unmatched = audit.where(~audit["matched"])
+    return models.sub_dept_suggestion(_inventory(spark, source_dir), unmatched)
+
+
+def discontinue_risk_scores(spark: SparkSession, source_dir: str, as_of: Day = None) -> DataFrame:
+    from shelfwise.plans import models
+
+    return models.discontinue_risk_scores(_inventory(spark, source_dir), as_of)
+
+
+def item_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    from shelfwise.plans import similar
+
+    return similar.item_near_duplicates(_inventory(spark, source_dir))
