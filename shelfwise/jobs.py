@@ -440,14 +440,14 @@ def sheet_arrivals_daily(spark: SparkSession, source_dir: str) -> DataFrame:
 def price_sheet_stream_audit(spark: SparkSession, source_dir: str, as_of: Day = None) -> DataFrame:
     """Current audited row per sheet line, maintained by a streaming job over the sheet lines.
 
-    The report side is built once for the run and kept as a table so every
-    micro-batch audits against the same report.
+    The report side is built once for the run and kept as a lookup table so
+    every micro-batch audits against the same report.
     """
     from shelfwise.streaming import jobs as streams
 
     day = as_date(as_of)
     root = _stream_root(spark, "price_sheet_stream_audit", source_dir, as_of=day)
-    report = replace_table(spark, _report(spark, source_dir, day), f"{root}/report")
+    report = _report(spark, source_dir, day)
     return streams.price_sheet_stream_audit(spark, source_dir, report, root, pattern="price_sheet_lines.parquet")
 
 

@@ -88,9 +88,14 @@ def price_audit(report: DataFrame, sheet: DataFrame, store: str = "ab", blank_co
     case cost gives a NULL proposed margin, or counts as 0 with
     ``blank_cost="zero"``.
     """
+    return audit_with_lookup(report_lookup(report, store), sheet, blank_cost)
+
+
+def audit_with_lookup(lookup: DataFrame, sheet: DataFrame, blank_cost: str = "null") -> DataFrame:
+    """Audit sheet lines against a report already cut to one row per lookup key (``report_lookup``)."""
     if blank_cost not in ("null", "zero"):
         raise ValueError("blank_cost must be 'null' or 'zero'")
-    lookup = report_lookup(report, store).withColumn("_hit", F.lit(True))
+    lookup = lookup.withColumn("_hit", F.lit(True))
     keyed = sheet.withColumn("_key", lookup_key("upc"))
     # Lines with a blank key cannot match; keeping them out of the join keeps
     # them from piling onto the single reducer of the NULL key.

@@ -21,7 +21,7 @@ from shelfwise.functions.dates import sale_date
 from shelfwise.functions.tax import tax_status
 from shelfwise.operators.choose import latest_first
 from shelfwise.operators.offers import ITEM_KEY
-from shelfwise.plans.audit import CURRENT_AUDIT_COLUMNS, SHEET_LINE_KEY, price_audit
+from shelfwise.plans.audit import CURRENT_AUDIT_COLUMNS, SHEET_LINE_KEY, audit_with_lookup, report_lookup
 from shelfwise.schemas import INVENTORY_MASTER, ITEM_TAX_LINKS, PRICE_SHEET_LINES
 from shelfwise.streaming.changelog import changelog_writer, current_view, run_to_completion
 
@@ -103,16 +103,19 @@ def price_sheet_stream_audit(
     The state keeps the newest version of each line (latest received_at,
     then larger line_id), so an older version arriving late never replaces
     a newer one.  Each batch audits only the lines whose current version
-    changed, against a report that stays fixed for the run.
+    changed, against a report that stays fixed for the run; the report is
+    cut to one row per lookup key once, before the stream starts.
     """
     lines = _stream(spark, source, PRICE_SHEET_LINES, files_per_batch, pattern)
     others = [c for c in lines.columns if c not in SHEET_LINE_KEY]
     newest = lines.groupBy(*SHEET_LINE_KEY).agg(F.max(F.struct("received_at", "line_id", *[c for c in others if c not in ("received_at", "line_id")])).alias("v"))
     current = newest.select(*SHEET_LINE_KEY, *[F.col(f"v.{c}").alias(c) for c in others])
-    fixed = report
+    lookup_path = f"{root}/report_lookup"
+    report_lookup(report).write.mode("overwrite").parquet(lookup_path)
+    fixed = spark.read.parquet(lookup_path)
 
     def audit(batch: DataFrame) -> DataFrame:
-        return price_audit(fixed, batch.select(*PRICE_SHEET_LINES.fieldNames())).select(*CURRENT_AUDIT_COLUMNS)
+        return audit_with_lookup(fixed, batch.select(*PRICE_SHEET_LINES.fieldNames())).select(*CURRENT_AUDIT_COLUMNS)
 
     run_to_completion(current, f"{root}/checkpoint", changelog_writer(f"{root}/changelog", audit))
     return current_view(spark, f"{root}/changelog", SHEET_LINE_KEY).select(*CURRENT_AUDIT_COLUMNS)
