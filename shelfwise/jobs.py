@@ -117,6 +117,21 @@ def extract_row_count(spark: SparkSession, source_dir: str) -> DataFrame:
     return store_plans.extract_row_count(cat.inventory, extract)
 
 
+def report_lookup(spark: SparkSession, source_dir: str, as_of: Day = None) -> DataFrame:
+    """The report cut to one row per lookup key, the first by (sub_dept, scan_code): what sheet lines match."""
+    return audit_plans.report_lookup(_report(spark, source_dir, as_of)).withColumnRenamed("_key", "lookup_key")
+
+
+def report_csv_export(spark: SparkSession, source_dir: str, as_of: Day = None) -> DataFrame:
+    """Export the display report of ``as_of`` as CSV with headers and return the files as read back."""
+    from shelfwise.plans.publish import export_csv
+
+    day = as_date(as_of)
+    path = job_location(spark, "report_csv_export", source=source_dir, as_of=day)
+    export_csv(report_plans.present(report_plans.report_order(_report(spark, source_dir, day))), path, mode="overwrite")
+    return spark.read.option("header", True).option("inferSchema", False).csv(path)
+
+
 def report_display(spark: SparkSession, source_dir: str, as_of: Day = None) -> DataFrame:
     """The report as people read it: sorted by sub-department, display headers, formatted UPCs and margins."""
     return report_plans.present(report_plans.report_order(_report(spark, source_dir, as_of)))
