@@ -1,24 +1,39 @@
-"""Near-duplicate item records: an exact set-similarity self-join on character trigrams.
-
-Texts are compared by the Jaccard similarity of their trigram sets.  Prefix
-filtering makes the join exact without comparing every pair: order each
-text's trigrams from globally rarest to most common; two texts with
-similarity at least t must share a trigram among the first
-n - ceil(t * n) + 1 of each.  Only texts sharing such a prefix trigram are
-compared, and common trigrams, which would pair everything, rarely sit in a
-prefix.  Identical texts are collapsed first and linked to one
-representative item, so a text shared by many items yields one pair per
-item, not one per pair of items.
+"""Near-duplicate item records: an exact edit-distance self-join on catalog texts.
+
+Two item texts (brand, name and size, lower-cased with runs of white space
+folded) are near duplicates when one turns into the other with at most
+``max_edits`` single-character insertions, deletions or substitutions, and at
+most one edit per ten characters of the longer text, so that short texts such
+as ``"coke 12oz"`` and ``"coke 16oz"`` stay apart.
+
+Comparing every pair is quadratic, so candidates come from a segment index
+that is still exact.  Cut a text ``s`` of length ``n`` into ``max_edits + 2``
+consecutive segments.  At most ``max_edits`` edits touch at most that many
+segments, so any text ``r`` within reach of ``s`` holds two of the segments
+untouched, each shifted by some ``d``: the edits before the first number at
+least ``|d1|``, those between the two at least ``|d2 - d1|`` and those after
+at least ``|len(r) - n - d2|``.  Each text is indexed under every pair of its
+segments, ``(n, i, j, segment i, segment j)``, and probes the index with the
+substring pairs it holds at the few shifts the edit budget allows for each
+length within ``max_edits`` of its own.  Keying on two segments rather than
+one keeps a common brand or pack size alone from making a candidate.  Only
+texts meeting on a key are compared, with Spark's bounded ``levenshtein``.
+The index and the probes grow linearly with the catalog.  Identical texts are
+collapsed first and linked to one representative item, so a text shared by
+many items yields one pair per item, not one per pair of items.
 """
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.operators.offers import ITEM_KEY
 
-SIMILARITY = 0.8
+MAX_EDITS = 2
+CHARS_PER_EDIT = 10
 
 
 def normalized_text(*cols: Column) -> Column:
@@ -26,53 +41,84 @@ def normalized_text(*cols: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(joined), r"(?U)\s+", " "))
 
 
-def trigrams(text: Column) -> Column:
-    """Distinct character trigrams; a text shorter than three characters is its own token."""
-    grams = F.transform(F.sequence(F.lit(1), F.greatest(F.length(text) - 2, F.lit(1))), lambda i: F.substring(text, i, 3))
-    return F.array_distinct(grams)
-
-
-def similar_text_pairs(texts: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
-    """(text_a, text_b, similarity) for distinct texts with Jaccard similarity >= threshold, text_a < text_b.
-
-    Candidates must share a prefix trigram and pass two exact filters before
-    their sets are compared: the length filter (a Jaccard of t needs the
-    sizes within a factor t) and the positional filter (the trigrams left
-    after the first shared one must be able to reach the needed overlap).
-    """
-    if not 0.0 < threshold <= 1.0:
-        raise ValueError("threshold must lie in (0, 1]")
-    t = float(threshold)
-    grams = texts.select("text", trigrams(F.col("text")).alias("grams"))
-    token = grams.select("text", F.explode("grams").alias("g"))
-    freq = token.groupBy("g").agg(F.count(F.lit(1)).alias("df"))
-    ordered = token.join(freq, "g").groupBy("text").agg(F.array_sort(F.collect_list(F.struct("df", "g"))).alias("o"))
-    n = F.size("o")
-    prefix_len = n - F.ceil(F.lit(t) * n).cast("int") + 1
-    prefixes = ordered.select(
-        "text", n.alias("n"), F.posexplode(F.slice("o", F.lit(1), prefix_len)).alias("pos", "p")
-    ).select("text", "n", "pos", F.col("p.g").alias("g"))
-    a = prefixes.select(F.col("text").alias("text_a"), F.col("n").alias("na"), F.col("pos").alias("pa"), "g")
-    b = prefixes.select(F.col("text").alias("text_b"), F.col("n").alias("nb"), F.col("pos").alias("pb"), "g")
-    na, nb = F.col("na"), F.col("nb")
-    needed = F.ceil(F.lit(t / (1.0 + t)) * (na + nb))
-    reachable = F.least(na - F.col("pa"), nb - F.col("pb"))
+def allowed_edits(len_a: Column, len_b: Column, max_edits: int = MAX_EDITS) -> Column:
+    """Edits allowed between two texts: one per ten characters of the longer one, at most ``max_edits``."""
+    return F.least(F.lit(max_edits), F.floor(F.greatest(len_a, len_b) / CHARS_PER_EDIT).cast("int"))
+
+
+def _segment(length: Column, parts: int, k: Column) -> tuple[Column, Column]:
+    """1-based start and length of segment ``k`` when ``length`` characters are cut into ``parts`` near-equal pieces, longer ones last."""
+    q = F.floor(length / parts).cast("int")
+    short = parts - (length - q * parts)
+    start = q * k + 1 + F.greatest(F.lit(0), k - short)
+    return start, q + F.when(k >= short, 1).otherwise(0)
+
+
+def similar_text_pairs(texts: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
+    """(text_a, text_b, edits) for distinct texts within their allowed edits of each other, text_a < text_b."""
+    if max_edits < 0:
+        raise ValueError("max_edits must be non-negative")
+    parts = max_edits + 2
+    # A pair needs its longer text to allow an edit, so both texts are at least this long.
+    min_len = max(CHARS_PER_EDIT - max_edits, parts)
+    base = texts.select("text", F.length("text").alias("n")).where(F.col("n") >= min_len)
+    seg_pairs = list(itertools.combinations(range(parts), 2))
+
+    def piece(text: str, length: str, k: Column, shift: Column | int = 0) -> Column:
+        start, seg_len = _segment(F.col(length), parts, k)
+        return F.substring(F.col(text), start + shift, seg_len)
+
+    index = (
+        base.select("text", "n", F.explode(F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j")) for i, j in seg_pairs])).alias("c"))
+        .select(
+            F.col("text").alias("text_s"), F.col("n").alias("len_s"), F.col("c.i").alias("i"), F.col("c.j").alias("j"),
+            piece("text", "n", F.col("c.i")).alias("piece_i"), piece("text", "n", F.col("c.j")).alias("piece_j"),
+        )
+    )
+
+    # Each probing text r tries every length len_s within its edit budget of its
+    # own, every pair of segments of that length, and every pair of shifts the
+    # budget leaves room for.
+    shifts = [
+        F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), F.lit(di).alias("di"), F.lit(dj).alias("dj"))
+        for i, j in seg_pairs
+        for di in range(-max_edits, max_edits + 1)
+        for dj in range(-max_edits, max_edits + 1)
+        if abs(di) + abs(dj - di) <= max_edits
+    ]
+    di, dj = F.col("c.di"), F.col("c.dj")
+    start_i, _ = _segment(F.col("len_s"), parts, F.col("c.i"))
+    start_j, len_j = _segment(F.col("len_s"), parts, F.col("c.j"))
+    probes = (
+        base.select(F.col("text").alias("text_r"), F.col("n").alias("len_r"), F.explode(F.sequence(F.lit(-max_edits), F.lit(max_edits))).alias("delta"))
+        .select("text_r", "len_r", (F.col("len_r") - F.col("delta")).alias("len_s"), "delta")
+        .where(F.col("len_s") >= min_len)
+        .withColumn("budget", allowed_edits(F.col("len_r"), F.col("len_s"), max_edits))
+        .where(F.abs("delta") <= F.col("budget"))
+        .select("*", F.explode(F.array(*shifts)).alias("c"))
+        .where(F.abs(di) + F.abs(dj - di) + F.abs(F.col("delta") - dj) <= F.col("budget"))
+        .where((start_i + di >= 1) & (start_j + dj + len_j - 1 <= F.col("len_r")))
+        .select(
+            "text_r", "len_s", F.col("c.i").alias("i"), F.col("c.j").alias("j"),
+            piece("text_r", "len_s", F.col("c.i"), di).alias("piece_i"), piece("text_r", "len_s", F.col("c.j"), dj).alias("piece_j"),
+        )
+    )
+
+    # Both sides grow with the catalog and their size estimates do not see the
+    # explodes, so the join is kept a shuffled sort-merge join.
     candidates = (
-        a.join(b, "g")
-        .where((F.col("text_a") < F.col("text_b")) & (nb >= F.lit(t) * na) & (nb * F.lit(t) <= na) & (reachable >= needed))
-        .select("text_a", "text_b")
+        index.hint("merge").join(probes, ["len_s", "i", "j", "piece_i", "piece_j"])
+        .where(F.col("text_s") != F.col("text_r"))
+        .select(F.least("text_s", "text_r").alias("text_a"), F.greatest("text_s", "text_r").alias("text_b"))
         .distinct()
     )
-    ga = grams.select(F.col("text").alias("text_a"), F.col("grams").alias("ga"))
-    gb = grams.select(F.col("text").alias("text_b"), F.col("grams").alias("gb"))
-    scored = candidates.join(ga, "text_a").join(gb, "text_b").select(
-        "text_a", "text_b", (F.size(F.array_intersect("ga", "gb")) / F.size(F.array_union("ga", "gb"))).alias("similarity")
-    )
-    return scored.where(F.col("similarity") >= F.lit(t))
+    budget = allowed_edits(F.length("text_a"), F.length("text_b"), max_edits)
+    scored = candidates.select("text_a", "text_b", F.levenshtein("text_a", "text_b", max_edits).alias("edits"))
+    return scored.where((F.col("edits") >= 0) & (F.col("edits") <= budget))
 
 
-def item_near_duplicates(inventory: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
-    """Pairs of different item keys whose brand, name and size read (nearly) the same."""
+def item_near_duplicates(inventory: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
+    """Pairs of different item keys whose brand, name and size read the same or nearly the same."""
     items = inventory.select(*ITEM_KEY, normalized_text(F.col("brd_name"), F.col("inv_name"), F.col("inv_size")).alias("text")).where(
         F.col("text") != ""
     ).groupBy(*ITEM_KEY).agg(F.min("text").alias("text"))
@@ -81,15 +127,15 @@ def item_near_duplicates(inventory: DataFrame, threshold: float = SIMILARITY) ->
     same = (
         items.join(reps, "text")
         .where(item != F.col("rep"))
-        .select(F.col("rep").alias("a"), item.alias("b"), F.col("text").alias("text_a"), F.col("text").alias("text_b"), F.lit(1.0).alias("similarity"))
+        .select(F.col("rep").alias("a"), item.alias("b"), F.col("text").alias("text_a"), F.col("text").alias("text_b"), F.lit(0).alias("edits"))
     )
-    near = similar_text_pairs(reps.select("text"), threshold)
+    near = similar_text_pairs(reps.select("text"), max_edits)
     ra = reps.select(F.col("text").alias("text_a"), F.col("rep").alias("a"))
     rb = reps.select(F.col("text").alias("text_b"), F.col("rep").alias("b"))
-    close = near.join(ra, "text_a").join(rb, "text_b").select("a", "b", "text_a", "text_b", "similarity")
+    close = near.join(ra, "text_a").join(rb, "text_b").select("a", "b", "text_a", "text_b", "edits")
     pairs = same.unionByName(close)
     return pairs.select(
         F.col("a.inv_pk").alias("inv_pk_a"), F.col("a.inv_cpk").alias("inv_cpk_a"),
         F.col("b.inv_pk").alias("inv_pk_b"), F.col("b.inv_cpk").alias("inv_cpk_b"),
-        "text_a", "text_b", "similarity",
+        "text_a", "text_b", "edits",
     )

@@ -52,40 +52,51 @@ def test_retail_suggestion_uses_sub_dept_median_markup(spark):
     assert got == {1: (2.0, Decimal("6.0000"), 3), 2: (2.0, Decimal("2.0000"), 3)}
 
 
-def _jaccard(a, b):
-    return len(a & b) / len(a | b)
-
-
-def _grams(t):
-    return {t[i:i + 3] for i in range(max(len(t) - 2, 1))}
+def _edits(a, b):
+    prev = list(range(len(b) + 1))
+    for i, ca in enumerate(a, 1):
+        cur = [i]
+        for j, cb in enumerate(b, 1):
+            cur.append(min(prev[j] + 1, cur[j - 1] + 1, prev[j - 1] + (ca != cb)))
+        prev = cur
+    return prev[-1]
 
 
 def test_similar_text_pairs_equal_brute_force(spark, data_dir):
     inv = load_catalog(spark, f"{data_dir}/sf0.001").inventory
     texts = inv.select(normalized_text(F.col("brd_name"), F.col("inv_name"), F.col("inv_size")).alias("text")).where("text != ''").distinct()
-    # Made-up near-variants so the check covers typos and accents as well.
-    extra = spark.createDataFrame([("organic apple juice 1 l",), ("organic aple juice 1 l",), ("crème fraîche 250 ml",), ("creme fraiche 250 ml",), ("ab",)], "text string")
-    texts = texts.unionByName(extra).distinct()
-    local = [r.text for r in texts.collect()]
-    grams = {t: _grams(t) for t in local}
-    expected = set()
+    # Made-up near-variants: typos, accents, edits at either end, lengths on
+    # both sides of ten characters, and a short pair that must stay apart.
+    extra = [
+        "organic apple juice 1 l", "organic aple juice 1 l", "organic apple juice 1 l x", "xorganic apple juice 1 ll",
+        "crème fraîche 250 ml", "creme fraiche 250 ml", "coke 12oz", "coke 16oz", "ab", "abcdefghi", "abcdefghij",
+        "abcdefgh", "zbcdefghij", "tea bags 40", "tea bags 40 ct", "green tea 20", "greentea 20s",
+    ]
+    texts = texts.unionByName(spark.createDataFrame([(t,) for t in extra], "text string")).distinct()
+    local = sorted(r.text for r in texts.collect())
+    expected = {}
     for i, a in enumerate(local):
         for b in local[i + 1:]:
-            lo, hi = (a, b) if a < b else (b, a)
-            if _jaccard(grams[a], grams[b]) >= 0.8:
-                expected.add((lo, hi))
-    got = {(r.text_a, r.text_b) for r in similar_text_pairs(texts, 0.8).collect()}
+            allowed = min(2, max(len(a), len(b)) // 10)
+            if abs(len(a) - len(b)) <= allowed:
+                e = _edits(a, b)
+                if e <= allowed:
+                    expected[(a, b)] = e
+    got = {(r.text_a, r.text_b): r.edits for r in similar_text_pairs(texts).collect()}
     assert got == expected
-    assert ("organic aple juice 1 l", "organic apple juice 1 l") in got
+    assert got[("organic aple juice 1 l", "organic apple juice 1 l")] == 1
+    assert ("coke 12oz", "coke 16oz") not in got
+    assert ("abcdefghij", "zbcdefghij") in got
 
 
 def test_near_duplicates_link_identical_texts_to_one_item(spark, data_dir):
     inv = load_catalog(spark, f"{data_dir}/odd").inventory
     pairs = item_near_duplicates(inv)
     assert pairs.where("inv_pk_a = inv_pk_b AND inv_cpk_a = inv_cpk_b").count() == 0
-    same = pairs.where("similarity = 1.0 AND text_a = text_b")
+    same = pairs.where("edits = 0 AND text_a = text_b")
     # Each item appears at most once as the second member of an identical-text pair.
     assert same.groupBy("inv_pk_b", "inv_cpk_b").count().where("count > 1").count() == 0
+    assert pairs.where("edits < 0 OR edits > 2 OR (edits > 0 AND text_a >= text_b)").count() == 0
 
 
 def test_sub_dept_model_learns_from_item_words(spark):
