@@ -16,7 +16,9 @@ at least ``|len(r) - n - d2|``.  Each text is indexed under every pair of its
 segments, ``(n, i, j, segment i, segment j)``, and probes the index with the
 substring pairs it holds at the few shifts the edit budget allows for each
 length within ``max_edits`` of its own.  Keying on two segments rather than
-one keeps a common brand or pack size alone from making a candidate.  Only
+one keeps a common brand or pack size alone from making a candidate; keys of
+three segments cut candidates further but multiply the probes, and measured
+slower on catalog-like data.  Only
 texts meeting on a key are compared, with Spark's bounded ``levenshtein``.
 The index and the probes grow linearly with the catalog.  Identical texts are
 collapsed first and linked to one representative item, so a text shared by
@@ -34,6 +36,7 @@ from shelfwise.operators.offers import ITEM_KEY
 
 MAX_EDITS = 2
 CHARS_PER_EDIT = 10
+KEYED_SEGMENTS = 2
 
 
 def normalized_text(*cols: Column) -> Column:
@@ -54,60 +57,69 @@ def _segment(length: Column, parts: int, k: Column) -> tuple[Column, Column]:
     return start, q + F.when(k >= short, 1).otherwise(0)
 
 
-def similar_text_pairs(texts: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
-    """(text_a, text_b, edits) for distinct texts within their allowed edits of each other, text_a < text_b."""
-    if max_edits < 0:
-        raise ValueError("max_edits must be non-negative")
-    parts = max_edits + 2
+def similar_text_pairs(texts: DataFrame, max_edits: int = MAX_EDITS, keyed: int = KEYED_SEGMENTS) -> DataFrame:
+    """(text_a, text_b, edits) for distinct texts within their allowed edits of each other, text_a < text_b.
+
+    ``keyed`` is how many untouched segments a key holds; more makes keys
+    rarer (fewer candidates) at the cost of more index and probe rows.
+    """
+    if max_edits < 0 or keyed < 1:
+        raise ValueError("max_edits must be non-negative and keyed positive")
+    parts = max_edits + keyed
     # A pair needs its longer text to allow an edit, so both texts are at least this long.
     min_len = max(CHARS_PER_EDIT - max_edits, parts)
     base = texts.select("text", F.length("text").alias("n")).where(F.col("n") >= min_len)
-    seg_pairs = list(itertools.combinations(range(parts), 2))
+    combos = list(itertools.combinations(range(parts), keyed))
 
-    def piece(text: str, length: str, k: Column, shift: Column | int = 0) -> Column:
-        start, seg_len = _segment(F.col(length), parts, k)
-        return F.substring(F.col(text), start + shift, seg_len)
+    def key(text: str, length: str, shifted: bool) -> Column:
+        # The segment lengths follow from the length and the combination, so the
+        # plain concatenation of the pieces identifies them.
+        pieces = []
+        for t in range(keyed):
+            start, seg_len = _segment(F.col(length), parts, F.col(f"c.k{t}"))
+            pieces.append(F.substring(F.col(text), start + (F.col(f"c.d{t}") if shifted else 0), seg_len))
+        return F.concat(*pieces)
 
     index = (
-        base.select("text", "n", F.explode(F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j")) for i, j in seg_pairs])).alias("c"))
-        .select(
-            F.col("text").alias("text_s"), F.col("n").alias("len_s"), F.col("c.i").alias("i"), F.col("c.j").alias("j"),
-            piece("text", "n", F.col("c.i")).alias("piece_i"), piece("text", "n", F.col("c.j")).alias("piece_j"),
-        )
+        base.select("text", "n", F.explode(F.array(*[
+            F.struct(F.lit(c).alias("combo"), *[F.lit(k).alias(f"k{t}") for t, k in enumerate(ks)]) for c, ks in enumerate(combos)
+        ])).alias("c"))
+        .select(F.col("text").alias("text_s"), F.col("n").alias("len_s"), F.col("c.combo").alias("combo"), key("text", "n", False).alias("piece"))
     )
 
     # Each probing text r tries every length len_s within its edit budget of its
-    # own, every pair of segments of that length, and every pair of shifts the
-    # budget leaves room for.
-    shifts = [
-        F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), F.lit(di).alias("di"), F.lit(dj).alias("dj"))
-        for i, j in seg_pairs
-        for di in range(-max_edits, max_edits + 1)
-        for dj in range(-max_edits, max_edits + 1)
-        if abs(di) + abs(dj - di) <= max_edits
+    # own, every combination of segments of that length, and every set of
+    # shifts d the budget leaves room for: |d0| edits before the first segment,
+    # |d(t+1) - d(t)| between segments and |len_r - len_s - d_last| after.
+    moves = [
+        F.struct(F.lit(c).alias("combo"), *[F.lit(k).alias(f"k{t}") for t, k in enumerate(ks)], *[F.lit(d).alias(f"d{t}") for t, d in enumerate(ds)])
+        for c, ks in enumerate(combos)
+        for ds in itertools.product(range(-max_edits, max_edits + 1), repeat=keyed)
+        if abs(ds[0]) + sum(abs(b - a) for a, b in zip(ds, ds[1:])) <= max_edits
     ]
-    di, dj = F.col("c.di"), F.col("c.dj")
-    start_i, _ = _segment(F.col("len_s"), parts, F.col("c.i"))
-    start_j, len_j = _segment(F.col("len_s"), parts, F.col("c.j"))
+    spent = F.abs(F.col("c.d0")) + F.abs(F.col("delta") - F.col(f"c.d{keyed - 1}"))
+    for t in range(1, keyed):
+        spent = spent + F.abs(F.col(f"c.d{t}") - F.col(f"c.d{t - 1}"))
+    in_text = F.lit(True)
+    for t in range(keyed):
+        start, seg_len = _segment(F.col("len_s"), parts, F.col(f"c.k{t}"))
+        at = start + F.col(f"c.d{t}")
+        in_text = in_text & (at >= 1) & (at + seg_len - 1 <= F.col("len_r"))
     probes = (
         base.select(F.col("text").alias("text_r"), F.col("n").alias("len_r"), F.explode(F.sequence(F.lit(-max_edits), F.lit(max_edits))).alias("delta"))
         .select("text_r", "len_r", (F.col("len_r") - F.col("delta")).alias("len_s"), "delta")
         .where(F.col("len_s") >= min_len)
         .withColumn("budget", allowed_edits(F.col("len_r"), F.col("len_s"), max_edits))
         .where(F.abs("delta") <= F.col("budget"))
-        .select("*", F.explode(F.array(*shifts)).alias("c"))
-        .where(F.abs(di) + F.abs(dj - di) + F.abs(F.col("delta") - dj) <= F.col("budget"))
-        .where((start_i + di >= 1) & (start_j + dj + len_j - 1 <= F.col("len_r")))
-        .select(
-            "text_r", "len_s", F.col("c.i").alias("i"), F.col("c.j").alias("j"),
-            piece("text_r", "len_s", F.col("c.i"), di).alias("piece_i"), piece("text_r", "len_s", F.col("c.j"), dj).alias("piece_j"),
-        )
+        .select("*", F.explode(F.array(*moves)).alias("c"))
+        .where((spent <= F.col("budget")) & in_text)
+        .select("text_r", "len_s", F.col("c.combo").alias("combo"), key("text_r", "len_s", True).alias("piece"))
     )
 
     # Both sides grow with the catalog and their size estimates do not see the
     # explodes, so the join is kept a shuffled sort-merge join.
     candidates = (
-        index.hint("merge").join(probes, ["len_s", "i", "j", "piece_i", "piece_j"])
+        index.hint("merge").join(probes, ["len_s", "combo", "piece"])
         .where(F.col("text_s") != F.col("text_r"))
         .select(F.least("text_s", "text_r").alias("text_a"), F.greatest("text_s", "text_r").alias("text_b"))
         .distinct()

@@ -84,6 +84,8 @@ def test_similar_text_pairs_equal_brute_force(spark, data_dir):
                     expected[(a, b)] = e
     got = {(r.text_a, r.text_b): r.edits for r in similar_text_pairs(texts).collect()}
     assert got == expected
+    for keyed in (1, 3):
+        assert {(r.text_a, r.text_b): r.edits for r in similar_text_pairs(texts, keyed=keyed).collect()} == expected
     assert got[("organic aple juice 1 l", "organic apple juice 1 l")] == 1
     assert ("coke 12oz", "coke 16oz") not in got
     assert ("abcdefghij", "zbcdefghij") in got
