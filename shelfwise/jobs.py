@@ -79,6 +79,13 @@ def price_audit(spark: SparkSession, source_dir: str, as_of: Day = None) -> Data
     return _keep(spark, df, "price_audit", source_dir, as_of=as_of)
 
 
+def price_audit_blank_cost_zero(spark: SparkSession, source_dir: str, as_of: Day = None) -> DataFrame:
+    """The price audit with a blank proposed case cost counted as 0, as the audit spreadsheet does."""
+    as_of = as_date(as_of)
+    df = audit_plans.price_audit(_report(spark, source_dir, as_of), _sheet(spark, source_dir), blank_cost="zero")
+    return _keep(spark, df, "price_audit_blank_cost_zero", source_dir, as_of=as_of)
+
+
 def current_price_audit(spark: SparkSession, source_dir: str, as_of: Day = None) -> DataFrame:
     """The audit of the current version of every sheet line."""
     return _current_audit(spark, source_dir, as_of).select(*audit_plans.CURRENT_AUDIT_COLUMNS)
