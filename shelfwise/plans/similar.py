@@ -68,7 +68,18 @@ def similar_text_pairs(texts: DataFrame, max_edits: int = MAX_EDITS, keyed: int
     parts = max_edits + keyed
     # A pair needs its longer text to allow an edit, so both texts are at least this long.
     min_len = max(CHARS_PER_EDIT - max_edits, parts)
-    base = texts.select("text", F.length("text").alias("n")).where(F.col("n") >= min_len)
+    # Every text fans out into many index and probe rows, growth that adaptive
+    # execution cannot see when it sizes partitions, so the texts are spread
+    # over the configured number of partitions before they fan out.  The key
+    # is a hash of the text, not the text itself, so that an input already
+    # partitioned by text does not let the optimizer drop the spread and
+    # coalesce the small input into a few tasks.
+    spread = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    base = (
+        texts.select("text", F.length("text").alias("n"))
+        .where(F.col("n") >= min_len)
+        .repartition(spread, F.xxhash64("text"))
+    )
     combos = list(itertools.combinations(range(parts), keyed))
 
     def key(text: str, length: str, shifted: bool) -> Column:
