@@ -4,7 +4,9 @@ Two item texts (brand, name and size, lower-cased with runs of white space
 folded) are near duplicates when one turns into the other with at most
 ``max_edits`` single-character insertions, deletions or substitutions, and at
 most one edit per ten characters of the longer text, so that short texts such
-as ``"coke 12oz"`` and ``"coke 16oz"`` stay apart.
+as ``"coke 12oz"`` and ``"coke 16oz"`` stay apart.  Their numbers (sizes,
+counts, pack sizes) must also be the same, in the same order: ``"beans 250 g"``
+and ``"beans 500 g"`` are two products, not one typed twice.
 
 Comparing every pair is quadratic, so candidates come from a segment index
 that is still exact.  Cut a text ``s`` of length ``n`` into ``max_edits + 2``
@@ -13,7 +15,7 @@ segments, so any text ``r`` within reach of ``s`` holds two of the segments
 untouched, each shifted by some ``d``: the edits before the first number at
 least ``|d1|``, those between the two at least ``|d2 - d1|`` and those after
 at least ``|len(r) - n - d2|``.  Each text is indexed under every pair of its
-segments, ``(n, i, j, segment i, segment j)``, and probes the index with the
+segments with its numbers, ``(n, numbers, i, j, segment i, segment j)``, and probes the index with the
 substring pairs it holds at the few shifts the edit budget allows for each
 length within ``max_edits`` of its own.  Keying on two segments rather than
 one keeps a common brand or pack size alone from making a candidate; keys of
@@ -49,6 +51,11 @@ def allowed_edits(len_a: Column, len_b: Column, max_edits: int = MAX_EDITS) -> C
     return F.least(F.lit(max_edits), F.floor(F.greatest(len_a, len_b) / CHARS_PER_EDIT).cast("int"))
 
 
+def numbers(text: Column) -> Column:
+    """The runs of digits in ``text``, in order, separated by single spaces."""
+    return F.concat_ws(" ", F.regexp_extract_all(text, F.lit(r"[0-9]+"), 0))
+
+
 def _segment(length: Column, parts: int, k: Column) -> tuple[Column, Column]:
     """1-based start and length of segment ``k`` when ``length`` characters are cut into ``parts`` near-equal pieces, longer ones last."""
     q = F.floor(length / parts).cast("int")
@@ -58,7 +65,8 @@ def _segment(length: Column, parts: int, k: Column) -> tuple[Column, Column]:
 
 
 def similar_text_pairs(texts: DataFrame, max_edits: int = MAX_EDITS, keyed: int = KEYED_SEGMENTS) -> DataFrame:
-    """(text_a, text_b, edits) for distinct texts within their allowed edits of each other, text_a < text_b.
+    """(text_a, text_b, edits) for distinct texts with the same numbers and within their allowed edits
+    of each other, text_a < text_b.
 
     ``keyed`` is how many untouched segments a key holds; more makes keys
     rarer (fewer candidates) at the cost of more index and probe rows.
@@ -76,7 +84,7 @@ def similar_text_pairs(texts: DataFrame, max_edits: int = MAX_EDITS, keyed: int
     # coalesce the small input into a few tasks.
     spread = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     base = (
-        texts.select("text", F.length("text").alias("n"))
+        texts.select("text", F.length("text").alias("n"), numbers(F.col("text")).alias("numbers"))
         .where(F.col("n") >= min_len)
         .repartition(spread, F.xxhash64("text"))
     )
@@ -92,10 +100,13 @@ def similar_text_pairs(texts: DataFrame, max_edits: int = MAX_EDITS, keyed: int
         return F.concat(*pieces)
 
     index = (
-        base.select("text", "n", F.explode(F.array(*[
+        base.select("text", "n", "numbers", F.explode(F.array(*[
             F.struct(F.lit(c).alias("combo"), *[F.lit(k).alias(f"k{t}") for t, k in enumerate(ks)]) for c, ks in enumerate(combos)
         ])).alias("c"))
-        .select(F.col("text").alias("text_s"), F.col("n").alias("len_s"), F.col("c.combo").alias("combo"), key("text", "n", False).alias("piece"))
+        .select(
+            F.col("text").alias("text_s"), F.col("n").alias("len_s"), "numbers",
+            F.col("c.combo").alias("combo"), key("text", "n", False).alias("piece"),
+        )
     )
 
     # Each probing text r tries every length len_s within its edit budget of its
@@ -117,20 +128,23 @@ def similar_text_pairs(texts: DataFrame, max_edits: int = MAX_EDITS, keyed: int
         at = start + F.col(f"c.d{t}")
         in_text = in_text & (at >= 1) & (at + seg_len - 1 <= F.col("len_r"))
     probes = (
-        base.select(F.col("text").alias("text_r"), F.col("n").alias("len_r"), F.explode(F.sequence(F.lit(-max_edits), F.lit(max_edits))).alias("delta"))
-        .select("text_r", "len_r", (F.col("len_r") - F.col("delta")).alias("len_s"), "delta")
+        base.select(
+            F.col("text").alias("text_r"), F.col("n").alias("len_r"), "numbers",
+            F.explode(F.sequence(F.lit(-max_edits), F.lit(max_edits))).alias("delta"),
+        )
+        .select("text_r", "len_r", "numbers", (F.col("len_r") - F.col("delta")).alias("len_s"), "delta")
         .where(F.col("len_s") >= min_len)
         .withColumn("budget", allowed_edits(F.col("len_r"), F.col("len_s"), max_edits))
         .where(F.abs("delta") <= F.col("budget"))
         .select("*", F.explode(F.array(*moves)).alias("c"))
         .where((spent <= F.col("budget")) & in_text)
-        .select("text_r", "len_s", F.col("c.combo").alias("combo"), key("text_r", "len_s", True).alias("piece"))
+        .select("text_r", "len_s", "numbers", F.col("c.combo").alias("combo"), key("text_r", "len_s", True).alias("piece"))
     )
 
     # Both sides grow with the catalog and their size estimates do not see the
     # explodes, so the join is kept a shuffled sort-merge join.
     candidates = (
-        index.hint("merge").join(probes, ["len_s", "combo", "piece"])
+        index.hint("merge").join(probes, ["len_s", "numbers", "combo", "piece"])
         .where(F.col("text_s") != F.col("text_r"))
         .select(F.least("text_s", "text_r").alias("text_a"), F.greatest("text_s", "text_r").alias("text_b"))
         .distinct()

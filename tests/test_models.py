@@ -1,6 +1,7 @@
 """Suggestions, scores and near duplicates: brute-force checks and held-out accuracy."""
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -71,6 +72,7 @@ def test_similar_text_pairs_equal_brute_force(spark, data_dir):
         "organic apple juice 1 l", "organic aple juice 1 l", "organic apple juice 1 l x", "xorganic apple juice 1 ll",
         "crème fraîche 250 ml", "creme fraiche 250 ml", "coke 12oz", "coke 16oz", "ab", "abcdefghi", "abcdefghij",
         "abcdefgh", "zbcdefghij", "tea bags 40", "tea bags 40 ct", "green tea 20", "greentea 20s",
+        "coffee beans 250 g", "coffee beans 500 g", "cofee beans 250 g", "coffee beans 250 g x 2", "coffee beans g",
     ]
     texts = texts.unionByName(spark.createDataFrame([(t,) for t in extra], "text string")).distinct()
     local = sorted(r.text for r in texts.collect())
@@ -78,7 +80,7 @@ def test_similar_text_pairs_equal_brute_force(spark, data_dir):
     for i, a in enumerate(local):
         for b in local[i + 1:]:
             allowed = min(2, max(len(a), len(b)) // 10)
-            if abs(len(a) - len(b)) <= allowed:
+            if abs(len(a) - len(b)) <= allowed and re.findall("[0-9]+", a) == re.findall("[0-9]+", b):
                 e = _edits(a, b)
                 if e <= allowed:
                     expected[(a, b)] = e
@@ -88,6 +90,9 @@ def test_similar_text_pairs_equal_brute_force(spark, data_dir):
         assert {(r.text_a, r.text_b): r.edits for r in similar_text_pairs(texts, keyed=keyed).collect()} == expected
     assert got[("organic aple juice 1 l", "organic apple juice 1 l")] == 1
     assert ("coke 12oz", "coke 16oz") not in got
+    assert ("coffee beans 250 g", "coffee beans 500 g") not in got
+    assert ("coffee beans 250 g", "coffee beans g") not in got
+    assert got[("cofee beans 250 g", "coffee beans 250 g")] == 1
     assert ("abcdefghij", "zbcdefghij") in got
 
 
