@@ -15,14 +15,14 @@ segments, so any text ``r`` within reach of ``s`` holds two of the segments
 untouched, each shifted by some ``d``: the edits before the first number at
 least ``|d1|``, those between the two at least ``|d2 - d1|`` and those after
 at least ``|len(r) - n - d2|``.  Each text is indexed under every pair of its
-segments with its numbers, ``(n, numbers, i, j, segment i, segment j)``, and probes the index with the
-substring pairs it holds at the few shifts the edit budget allows for each
-length within ``max_edits`` of its own.  Keying on two segments rather than
-one keeps a common brand or pack size alone from making a candidate; keys of
-three segments cut candidates further but multiply the probes, and measured
-slower on catalog-like data.  Only
-texts meeting on a key are compared, with Spark's bounded ``levenshtein``.
-The index and the probes grow linearly with the catalog.  Identical texts are
+segments together with its numbers, ``(n, numbers, i, j, segment i,
+segment j)``, and probes the index with the substring pairs it holds at the
+few shifts the edit budget allows for each length within ``max_edits`` of its
+own.  Keying on two segments rather than one keeps a common brand or pack size
+alone from making a candidate; keys of three segments cut candidates further
+but multiply the probes, and measured slower on catalog-like data.  Only texts
+meeting on a key are compared, with Spark's bounded ``levenshtein``.  The
+index and the probes grow linearly with the catalog.  Identical texts are
 collapsed first and linked to one representative item, so a text shared by
 many items yields one pair per item, not one per pair of items.
 """
