@@ -7,38 +7,46 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.codes import blank, upc_key
 from shelfwise.operators.graph import connected_components, star_edges
-from shelfwise.plans.stores import linked_item_targets
+from shelfwise.plans.stores import LINK_PREFIX
+
+
+ITEM = "struct(inv_pk, inv_cpk) AS item"
 
 
 def _groups(components: DataFrame) -> DataFrame:
-    sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
-    return components.join(sizes, "component").select(
+    return components.select(
         F.col("node.inv_pk").alias("inv_pk"),
         F.col("node.inv_cpk").alias("inv_cpk"),
         F.col("component.inv_pk").alias("group_pk"),
         F.col("component.inv_cpk").alias("group_cpk"),
-        "group_size",
+        F.col("size").alias("group_size"),
     )
 
 
 def linked_item_groups(inventory: DataFrame) -> DataFrame:
-    """Connected groups of items linked by notes naming another item's scan code."""
-    links = linked_item_targets(inventory).where(F.col("tgt_inv_pk").isNotNull())
-    edges = links.select(
-        F.struct(F.col("src_inv_pk").alias("inv_pk"), F.col("src_inv_cpk").alias("inv_cpk")).alias("src"),
-        F.struct(F.col("tgt_inv_pk").alias("inv_pk"), F.col("tgt_inv_cpk").alias("inv_cpk")).alias("dst"),
+    """Connected groups of items linked by notes naming another item's scan code.
+
+    All items that name or carry one code belong together as soon as some item
+    names it and some item carries it, so each such code adds a star of edges
+    rather than every pair of naming and carrying items.
+    """
+    naming = inventory.where(F.col("inv_memo").startswith(LINK_PREFIX)).select(
+        F.expr(ITEM), F.expr(f"substring(inv_memo, {len(LINK_PREFIX) + 1})").alias("code")
     )
-    return _groups(connected_components(edges))
+    carrying = inventory.where(F.col("inv_scancode") != "").select(F.expr(ITEM), F.col("inv_scancode").alias("code"))
+    members = naming.join(carrying.select("code").distinct(), "code", "left_semi").unionByName(
+        carrying.join(naming.select("code").distinct(), "code", "left_semi")
+    )
+    return _groups(connected_components(star_edges(members, "code", "item")))
 
 
 def duplicate_item_groups(inventory: DataFrame) -> DataFrame:
     """Items that are probably one product: sharing a canonical UPC or a supplier's order code, transitively."""
-    item = F.struct("inv_pk", "inv_cpk").alias("item")
-    by_upc = inventory.select(item, F.concat(F.lit("upc:"), upc_key(blank("inv_scancode"))).alias("g")).where(
+    by_upc = inventory.select(F.expr(ITEM), F.concat(F.lit("upc:"), upc_key(blank("inv_scancode"))).alias("g")).where(
         F.col("g") != "upc:"
     )
     by_code = inventory.where(F.col("ven_companyname").isNotNull() & F.col("ord_supplierstocknumber").isNotNull()).select(
-        item, F.to_json(F.array("ven_companyname", "ord_supplierstocknumber")).alias("g")
+        F.expr(ITEM), F.to_json(F.array("ven_companyname", "ord_supplierstocknumber")).alias("g")
     )
     edges = star_edges(by_upc.unionByName(by_code), "g", "item")
     return _groups(connected_components(edges))

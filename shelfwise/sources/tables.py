@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfwise.session import shared_folder
+
 
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: list[str] | None = None) -> str:
     """Write ``df`` as a Parquet table at ``path`` through Spark's commit protocol."""
@@ -22,3 +26,15 @@ def replace_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Replace a job's own table with ``df`` and return the table as written."""
     write_table(df, path, mode="overwrite")
     return read_table(spark, path)
+
+
+def stage(df: DataFrame, name: str = "table") -> DataFrame:
+    """Write an intermediate result to a new folder of the shared folder and read it back.
+
+    The plan behind ``df`` then runs once, however often the result is used;
+    a lost executor costs no recomputation of it; and Spark plans what follows
+    from the table's real size.
+    """
+    path = f"{shared_folder(df.sparkSession)}/stage/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

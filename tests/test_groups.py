@@ -1,10 +1,12 @@
 """Item groups against a union-find over the same edges, collected from small tables."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
 from shelfwise.functions.codes import blank, upc_key
-from shelfwise.operators.graph import connected_components
+from shelfwise.operators.graph import connected_components, star_edges
 from shelfwise.plans.groups import duplicate_item_groups, linked_item_groups
 from shelfwise.sources.catalog import read_source
 
@@ -75,9 +77,20 @@ def test_duplicate_item_groups_match_union_find(spark, data_dir, folder):
     assert _as_dict(duplicate_item_groups(inv)) == expected
 
 
-def test_long_chain_settles(spark):
-    n = 3000
-    edges = spark.range(1, n).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst"))
-    comps = connected_components(edges)
-    assert comps.where("component != 1").count() == 0
-    assert comps.count() == n
+def test_long_chain_in_random_order_is_one_group(spark):
+    order = list(range(3000))
+    random.Random(5).shuffle(order)
+    edges = spark.createDataFrame(list(zip(order, order[1:], strict=False)), "src bigint, dst bigint")
+    got = connected_components(edges).collect()
+    assert len(got) == 3000
+    assert {(r.component, r.size) for r in got} == {(0, 3000)}
+
+
+def test_no_edges_and_self_loops(spark):
+    edges = spark.createDataFrame([(1, 1), (2, None)], "src bigint, dst bigint")
+    assert connected_components(edges).collect() == []
+
+
+def test_star_edges_grow_with_members_not_pairs(spark):
+    members = spark.range(500).select(F.lit("g").alias("g"), F.col("id").alias("node"))
+    assert star_edges(members, "g", "node").count() == 499
