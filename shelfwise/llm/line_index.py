@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import math
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -142,18 +142,22 @@ def index_lines(documents: DataFrame, text_col: str = "text", min_chars: int = 1
     return write_table(packed, f"{shared_folder(documents.sparkSession)}/line-index-{uuid.uuid4().hex}", partition_by=["shard"]), shards
 
 
-def remove_shared_lines(documents: DataFrame, min_documents: int = 10, min_chars: int = 1, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_shared_lines(
+    documents: DataFrame, min_documents: int = 10, min_chars: int = 1, least_left: float = 0.0, carry: Sequence[str] = (), id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
     """(id, text, n_lines, n_dropped) for every row: the text without lines that ``min_documents`` or more documents hold.
 
+    A text of which less than the share ``least_left`` would stay is left whole: it is a
+    copy of other documents, not a text with shared lines in it.
+
     Lines end at ``\\n``; the ones that stay are joined by it again.  A NULL or
     empty text is one empty line and stays empty.  Each row counts as a document,
     repeated rows too.  A line goes from every document, wherever it stands.
-    Other columns are not read.
+    Columns named in ``carry`` are returned after these; others are not read.
     """
     if min_documents < 2:
         raise ValueError("min_documents must be 2 or more: the index holds lines of at least two documents")
     index, shards = index_lines(documents, text_col, min_chars)
-    id_type = documents.schema[id_col].dataType.simpleString()
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -163,12 +167,21 @@ def remove_shared_lines(documents: DataFrame, min_documents: int = 10, min_chars
             texts, dropped, at = [], [], 0
             for own in lines:
                 flags = shared[at : at + len(own)]
-                texts.append(b"\n".join(x for x, gone in zip(own, flags, strict=True) if not gone))
-                dropped.append(sum(flags))
                 at += len(own)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(texts, pa.binary()), pa.array([len(x) for x in lines], pa.int64()), pa.array(dropped, pa.int64())], names=["id", "text", "n_lines", "n_dropped"]
-            )
-
-    cleaned = documents.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text")).mapInArrow(clean, f"id {id_type}, text binary, n_lines bigint, n_dropped bigint")
-    return cleaned.select(F.col("id").alias(id_col), F.col("text").cast("string").alias(text_col), "n_lines", "n_dropped")
+                left = b"\n".join(x for x, gone in zip(own, flags, strict=True) if not gone)
+                if len(left) < least_left * (sum(map(len, own)) + len(own) - 1):
+                    left, flags = b"\n".join(own), []
+                texts.append(left)
+                dropped.append(sum(flags))
+            counts = [pa.array([len(x) for x in lines], pa.int64()), pa.array(dropped, pa.int64())]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.binary()), *counts, *batch.columns[2:]], names=names)
+
+    carried = [F.col(c).alias(f"carried_{i}") for i, c in enumerate(carry)]
+    rows = documents.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"), *carried)
+    types = {f.name: f.dataType.simpleString() for f in rows.schema}
+    types = {"id": types.pop("id"), "text": types.pop("text"), "n_lines": "bigint", "n_dropped": "bigint", **types}
+    names = list(types)
+    cleaned = rows.mapInArrow(clean, ", ".join(f"{n} {t}" for n, t in types.items()))
+    return cleaned.select(
+        F.col("id").alias(id_col), F.col("text").cast("string").alias(text_col), "n_lines", "n_dropped", *[F.col(f"carried_{i}").alias(c) for i, c in enumerate(carry)]
+    )

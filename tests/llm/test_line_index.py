@@ -43,3 +43,10 @@ def test_repeated_rows_and_empty_table(spark):
     docs = spark.createDataFrame([(1, "a\nb"), (1, "a\nb"), (None, "b\nc")], "doc_id bigint, text string")
     assert sorted(r.text for r in line_index.remove_shared_lines(docs, 3).collect()) == ["a", "a", "c"]
     assert line_index.remove_shared_lines(docs.limit(0), 3).count() == 0
+
+
+def test_copies_stay_whole_and_columns_are_carried(spark):
+    rows = [(i, "one line that is copied\nanother", "en") for i in range(5)] + [(9, "another\nsomething of its own", None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    got = line_index.remove_shared_lines(docs, 3, least_left=0.5, carry=["lang"]).collect()
+    assert sorted(((r.text, r.n_dropped, r.lang) for r in got), key=str) == sorted([(t, 0, "en") for _, t, _ in rows[:5]] + [("something of its own", 1, None)], key=str)
