@@ -134,7 +134,8 @@ def read_archives(archives: DataFrame, with_payload: bool = True) -> DataFrame:
                         rows, held = [], 0
             yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return archives.select("path").repartition("path").mapInArrow(read, RECORD)
+    # A stated number keeps Spark from merging the short list of names into one task.
+    return archives.select("path").repartition(max(1, archives.count()), "path").mapInArrow(read, RECORD)
 
 
 def assemble_captures(records: DataFrame) -> DataFrame:
