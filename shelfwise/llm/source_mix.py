@@ -28,10 +28,11 @@ TOLERANCE = 1e-5
 SWEEPS = 50
 
 #: What a text is about, told by words that give a kind of page away; the first that fits counts.
+#: Each pattern starts with a fixed character or word, so that a search takes time in proportion to the text.
 TOPICS = {
     "licence": r"(?i)\b(licen[cs]ed?|copyright|all rights reserved)\b",
-    "contact": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}",
-    "table": r"(?:[^|\n]+\|){3}",
+    "contact": r"@[A-Za-z0-9-]+\.[A-Za-z0-9.-]*[A-Za-z]",
+    "table": r"\|[^|\n]*\|[^|\n]*\|",
 }
 
 
