@@ -131,12 +131,12 @@ def report_lookup(spark: SparkSession, source_dir: str, as_of: Day = None) -> Da
 
 def report_csv_export(spark: SparkSession, source_dir: str, as_of: Day = None) -> DataFrame:
     """Export the display report of ``as_of`` as CSV with headers and return the files as read back."""
-    from shelfwise.plans.publish import export_csv
+    from shelfwise.plans.publish import CSV_OPTIONS, export_csv
 
     day = as_date(as_of)
     path = job_location(spark, "report_csv_export", source=source_dir, as_of=day)
     export_csv(report_plans.present(report_plans.report_order(_report(spark, source_dir, day))), path, mode="overwrite")
-    return spark.read.option("header", True).option("inferSchema", False).csv(path)
+    return spark.read.options(**CSV_OPTIONS).csv(path)
 
 
 def report_display(spark: SparkSession, source_dir: str, as_of: Day = None) -> DataFrame:

@@ -101,8 +101,8 @@ def orphan_tax_links(inventory: DataFrame, tax_links: DataFrame) -> DataFrame:
 
 def suspect_sale_dates(inventory: DataFrame, as_of: dt.date | str | None = None, floor: dt.date = DEFAULT_FLOOR) -> DataFrame:
     """Last sales on or after the report date ('future') or before the system's floor ('too_old')."""
-    start = F.lit(dt.datetime.combine(as_date(as_of), dt.time())).cast("timestamp_ntz")
-    low = F.lit(dt.datetime.combine(floor, dt.time())).cast("timestamp_ntz")
+    start = F.lit(as_date(as_of)).cast("timestamp_ntz")
+    low = F.lit(floor).cast("timestamp_ntz")
     ts = F.col("sil_lastsold")
     return (
         inventory.where(ts.isNotNull() & ((ts >= start) | (ts < low)))
@@ -205,7 +205,7 @@ def source_quality_counts(
     as_of: dt.date | str | None = None,
 ) -> DataFrame:
     """One count per known defect of the sources; all ten checks are always present."""
-    start = F.lit(dt.datetime.combine(as_date(as_of), dt.time())).cast("timestamp_ntz")
+    start = F.lit(as_date(as_of)).cast("timestamp_ntz")
     inv_rows = inventory.agg(
         F.count_if(F.coalesce(F.col("inv_scancode"), F.lit("")) == "").alias("blank"),
         F.count_if(F.col("sil_lastsold") >= start).alias("after"),

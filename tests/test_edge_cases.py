@@ -11,7 +11,7 @@ from decimal import Decimal
 import pytest
 
 from shelfwise.plans.audit import price_audit
-from shelfwise.plans.report import item_report, report_order
+from shelfwise.plans.report import item_report, report_order, store_extract
 from shelfwise.schemas import FAMILY_LINES, INVENTORY_MASTER, ITEM_TAX_LINKS, PRICE_SHEET_LINES
 
 AS_OF = dt.date(2020, 3, 15)
@@ -162,3 +162,12 @@ def test_one_row_per_scan_code_after_shuffling(catalog, spark):
     b = {tuple(r) for r in item_report(shuffled, links.repartition(3), fam, AS_OF).collect()}
     assert a == b
     assert len(a) == len(EXPECTED_REPORT)
+
+
+def test_store_extract_combines_offers_and_tax_codes(catalog):
+    inv, links, fam, _ = catalog
+    rows = store_extract(inv.unionByName(inv), links, fam).where("scan_code = '888'").collect()
+    # One item, carried in Victoria only, with two offers there; nothing in the other stores.
+    assert {(r.vic_cost, r.vic_supplier) for r in rows} == {(2, "Zed"), (4, "Acme")}
+    assert {(r.ab_cost, r.ptc_cost, r.ab_supplier) for r in rows} == {(None, None, None)}
+    assert len(rows) == len(set(rows))

@@ -6,7 +6,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from shelfwise.plans.audit import current_lines
-from shelfwise.plans.publish import export_csv, publish_month, read_month
+from shelfwise.plans.publish import CSV_OPTIONS, export_csv, publish_month, read_month
 from shelfwise.plans.report import item_report, present, report_order
 from shelfwise.schemas import ITEM_TAX_LINKS
 from shelfwise.sources.catalog import load_catalog
@@ -74,3 +74,9 @@ def test_report_plan_has_no_python_or_cartesian_steps(spark, data_dir):
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in plan
     assert "PushedFilters: [In(inv_sto_fk" in plan
+
+
+def test_csv_export_keeps_values_as_they_are(spark, tmp_path):
+    rows = [(" 062 ", 'a "quoted" name'), ("x,y", "two\nlines"), ("back\\slash", "tail ")]
+    path = export_csv(spark.createDataFrame(rows, "code string, name string"), f"{tmp_path}/export")
+    assert sorted(map(tuple, spark.read.options(**CSV_OPTIONS).csv(path).collect())) == sorted(rows)
