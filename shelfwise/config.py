@@ -45,25 +45,13 @@ REPORTED_STORES: tuple[Store, ...] = (ALBERTA, VICTORIA, PORT_CREDIT)
 # from the stores table.
 TAX_LABELS_BY_PREFIX = {"vic": {7: "PST"}, "ptc": {5: "HST"}}
 
-# The store list is configuration; refuse to turn an unexpectedly large table
-# into report columns.
-MAX_STORES = 256
-
 
 def stores_from_table(stores: DataFrame) -> tuple[Store, ...]:
     """Read the store list (a handful of rows) into ``Store`` objects.
 
-    The report schema depends on the store list, so it is brought to the
-    driver; the read is bounded by ``MAX_STORES``.
+    Every store is a block of report columns, so the list is brought to the driver.
     """
-    rows = (
-        stores.select("sto_pk", "sto_prefix", "sto_name")
-        .orderBy("sto_pk")
-        .limit(MAX_STORES + 1)
-        .collect()
-    )
-    if len(rows) > MAX_STORES:
-        raise ValueError(f"store list has more than {MAX_STORES} rows")
+    rows = stores.select("sto_pk", "sto_prefix", "sto_name").collect()
     known = {s.key: i for i, s in enumerate(REPORTED_STORES)}
     # Reported stores first in report order, then the others by key.
     rows = sorted(rows, key=lambda r: (known.get(r.sto_pk, len(known)), r.sto_pk))

@@ -15,13 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.config import as_date
 from shelfwise.plans import audit as audit_plans
-from shelfwise.plans import checks
+from shelfwise.plans import changes, checks
 from shelfwise.plans import report as report_plans
 from shelfwise.plans import sheets
 from shelfwise.plans import stores as store_plans
+from shelfwise.schemas import INVENTORY_CHANGES
 from shelfwise.session import job_location
-from shelfwise.sources.catalog import load_catalog, read_source
-from shelfwise.sources.tables import replace_table
+from shelfwise.sources.catalog import load_catalog, read_source, source_path, stream_path
+from shelfwise.sources.tables import publish_version, replace_table
 
 Day = dt.date | str | None
 
@@ -337,7 +338,6 @@ def source_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     from pyspark.sql import functions as F
 
     from shelfwise.schemas import SOURCES
-    from shelfwise.sources.catalog import source_path
     from shelfwise.sources.ingest import accepted, enforce_schema, rejected
 
     root = job_location(spark, "source_ingest", source=source_dir)
@@ -371,7 +371,7 @@ def monthly_report_publish(spark: SparkSession, source_dir: str, as_of: Day = No
 
 
 def monthly_run(spark: SparkSession, source_dir: str, as_of: Day = None) -> DataFrame:
-    """The monthly run: publish the report month, export it, quarantine and audit sheet lines, summarise.
+    """The monthly run: publish the report month, export it, quarantine invalid sheet lines, audit the valid ones, summarise.
 
     Every step replaces its own output, so a run stopped part way is simply
     started again.  Returns one summary row.
@@ -391,16 +391,11 @@ def monthly_run(spark: SparkSession, source_dir: str, as_of: Day = None) -> Data
 
     validated = cat.price_sheet.withColumn("reason", sheets.validation_reason())
     validated.where("reason IS NOT NULL").write.mode("overwrite").parquet(f"{root}/quarantine/{day:%Y-%m}")
-    current = audit_plans.current_lines(cat.price_sheet)
+    current = audit_plans.current_lines(cat.price_sheet).where(sheets.validation_reason().isNull())
     audit = audit_plans.price_audit(report, current)
     audit.write.mode("overwrite").parquet(f"{root}/audits/{day:%Y-%m}")
     audit = spark.read.parquet(f"{root}/audits/{day:%Y-%m}")
-    valid_ids = validated.where("reason IS NULL").select("line_id")
-    export_csv(
-        audit.join(valid_ids, "line_id", "left_semi").orderBy("sheet_id", "line_no"),
-        f"{root}/exports/{day:%Y-%m}/audit",
-        mode="overwrite",
-    )
+    export_csv(audit_plans.present_audit(audit.orderBy("sheet_id", "line_no")), f"{root}/exports/{day:%Y-%m}/audit", mode="overwrite")
 
     one = F.lit(1)
     counts = (
@@ -420,6 +415,24 @@ def monthly_run(spark: SparkSession, source_dir: str, as_of: Day = None) -> Data
     )
 
 
+# --- changes to the inventory ---------------------------------------------------
+
+def _changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return spark.read.schema(INVENTORY_CHANGES).parquet(source_path(source_dir, "inventory_changes"))
+
+
+def inventory_change_apply(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The inventory with a month of changes applied, published as the next version of its table."""
+    changed = changes.apply_changes(_inventory(spark, source_dir), _changes(spark, source_dir))
+    return spark.read.parquet(publish_version(changed, job_location(spark, "inventory", source=source_dir)))
+
+
+def offer_history(spark: SparkSession, source_dir: str, opened_at: dt.datetime = changes.OPENED_AT) -> DataFrame:
+    """Which offer applied to an item in a store from when to when, written as a table."""
+    events = changes.add_changes(changes.opening_offers(_inventory(spark, source_dir), opened_at), _changes(spark, source_dir), opened_at)
+    return _keep(spark, changes.offer_versions(events), "offer_history", source_dir, opened_at=opened_at)
+
+
 # --- streaming ---------------------------------------------------------------
 
 def _stream_root(spark: SparkSession, job: str, source_dir: str, **params: object) -> str:
@@ -431,8 +444,7 @@ def inventory_stream_latest(spark: SparkSession, source_dir: str) -> DataFrame:
     from shelfwise.streaming import jobs as streams
 
     return streams.inventory_stream_latest(
-        spark, source_dir, _stream_root(spark, "inventory_stream_latest", source_dir),
-        pattern="inventory_master.parquet",
+        spark, stream_path(source_dir, "inventory_master"), _stream_root(spark, "inventory_stream_latest", source_dir)
     )
 
 
@@ -442,10 +454,9 @@ def store_tax_stream_status(spark: SparkSession, source_dir: str) -> DataFrame:
 
     return streams.store_tax_stream_status(
         spark,
-        source_dir,
+        stream_path(source_dir, "item_tax_links"),
         _inventory(spark, source_dir),
         _stream_root(spark, "store_tax_stream_status", source_dir),
-        pattern="item_tax_links.parquet",
     )
 
 
@@ -454,8 +465,7 @@ def sheet_arrivals_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     from shelfwise.streaming import jobs as streams
 
     return streams.sheet_arrivals_daily(
-        spark, source_dir, _stream_root(spark, "sheet_arrivals_daily", source_dir),
-        pattern="price_sheet_lines.parquet",
+        spark, stream_path(source_dir, "price_sheet_lines"), _stream_root(spark, "sheet_arrivals_daily", source_dir)
     )
 
 
@@ -470,7 +480,7 @@ def price_sheet_stream_audit(spark: SparkSession, source_dir: str, as_of: Day =
     day = as_date(as_of)
     root = _stream_root(spark, "price_sheet_stream_audit", source_dir, as_of=day)
     report = _report(spark, source_dir, day)
-    return streams.price_sheet_stream_audit(spark, source_dir, report, root, pattern="price_sheet_lines.parquet")
+    return streams.price_sheet_stream_audit(spark, stream_path(source_dir, "price_sheet_lines"), report, root)
 
 
 # --- item groups ---------------------------------------------------------------

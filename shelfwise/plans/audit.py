@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.codes import lookup_key
-from shelfwise.functions.money import margin, proposed_retail
+from shelfwise.functions.money import format_percent, margin, proposed_retail
 from shelfwise.operators.choose import first_per_key, last_per_key
 
 # Audit columns copied from the report's shared columns.
@@ -42,6 +42,35 @@ AUDIT_COLUMNS = [
     "new_sub_dept_name", "curr_tax", "new_tax",
 ]
 
+# Headers of the audit file that buyers open, in file order.
+AUDIT_HEADERS = {
+    "upc": "UPC/PLU#",
+    "brand": "Brand",
+    "description": "Description",
+    "size_uom": "Size/ UOM",
+    "system_size": "System Size",
+    "name": "Name",
+    "curr_case_pack": "Curr. Case Pack",
+    "new_case_pack": "New Case Pack",
+    "curr_case_cost": "Curr Case Cost",
+    "new_case_cost": "New Case Cost",
+    "curr_unit_retail": "Curr. Unit Retail",
+    "new_unit_retail": "New Unit Retail",
+    "srp": "SRP",
+    "curr_gm": "Curr. GM%",
+    "new_gm": "New GM%",
+    "curr_supplier": "Curr. Supplier",
+    "new_supplier": "New Supplier",
+    "curr_order_code": "Curr. Item/Order Code #",
+    "new_order_code": "New Item/Order Code #",
+    "curr_sub_dept": "Curr Subdept #",
+    "new_sub_dept": "New Subdept #",
+    "curr_sub_dept_name": "Curr Subdept Name",
+    "new_sub_dept_name": "New Subdept Name",
+    "curr_tax": "Curr Tax Status",
+    "new_tax": "New Tax Status",
+}
+
 CURRENT_AUDIT_COLUMNS = [
     "line_id", "sheet_id", "line_no", "vendor", "upc", "matched", "curr_case_cost", "new_case_cost",
     "curr_unit_retail", "new_unit_retail", "curr_gm", "new_gm",
@@ -122,6 +151,12 @@ def audit_with_lookup(lookup: DataFrame, sheet: DataFrame, blank_cost: str = "nu
     return out.select(*AUDIT_COLUMNS)
 
 
+def present_audit(audit: DataFrame) -> DataFrame:
+    """The audit as buyers read it: display headers, margins as percentages."""
+    shown = {"curr_gm": format_percent("curr_gm"), "new_gm": format_percent("new_gm")}
+    return audit.select(*[shown.get(c, F.col(c)).alias(header) for c, header in AUDIT_HEADERS.items()])
+
+
 def current_price_audit(report: DataFrame, sheet: DataFrame, store: str = "ab") -> DataFrame:
     """The audit of the current version of every sheet line."""
     return price_audit(report, current_lines(sheet), store)

@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 
 from shelfwise.config import as_date
 from shelfwise.functions.codes import blank, is_numeric_code, scan_code_shape, upc_key
+from shelfwise.operators.family import FAMILY_KEY, with_family
 from shelfwise.operators.offers import ITEM_KEY, OFFER_NAMES, distinct_offers
 
-FAMILY_KEY = ["inv_fml_fk", "inv_fml_cfk"]
-
 # Earliest believable last sale of the store system.
 DEFAULT_FLOOR = dt.date(2000, 1, 1)
 
@@ -187,7 +186,7 @@ def family_line_names(inventory: DataFrame, family_lines: DataFrame) -> DataFram
         F.min("fml_name").alias("family_line"), F.lit(True).alias("has_family_line")
     )
     combos = inventory.select(*ITEM_KEY, *FAMILY_KEY).distinct()
-    return combos.join(names, FAMILY_KEY, "left").select(
+    return with_family(combos, names).select(
         *ITEM_KEY, *FAMILY_KEY, "family_line", F.coalesce("has_family_line", F.lit(False)).alias("has_family_line")
     )
 

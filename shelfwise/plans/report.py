@@ -24,11 +24,10 @@ from shelfwise.functions.codes import blank, format_upc, upc_key
 from shelfwise.functions.dates import cutoff_date, sale_date, zero_mover
 from shelfwise.functions.money import format_percent, margin
 from shelfwise.operators.choose import first_per_key, latest_first
-from shelfwise.operators.family import family_names
+from shelfwise.operators.family import FAMILY_KEY, family_names, with_family
 from shelfwise.operators.offers import ITEM_KEY, OFFER_FIELDS, store_offer_blocks
 from shelfwise.operators.taxes import store_tax_text
 
-FAMILY_KEY = ["inv_fml_fk", "inv_fml_cfk"]
 
 # Descriptive report columns and their inventory sources, in report order.
 DESCRIPTIVE: tuple[tuple[str, str], ...] = (
@@ -146,11 +145,8 @@ def item_report(
     """
     cutoff = cutoff_date(as_date(as_of))
     winners = latest_per_scan_code(inventory).drop("n_rows")
-    joined = (
-        winners.join(store_offer_blocks(inventory, stores), ITEM_KEY, "left")
-        .join(store_tax_text(tax_links, stores), ITEM_KEY, "left")
-        .join(family_names(family_lines), FAMILY_KEY, "left")
-    )
+    offered = winners.join(store_offer_blocks(inventory, stores), ITEM_KEY, "left").join(store_tax_text(tax_links, stores), ITEM_KEY, "left")
+    joined = with_family(offered, family_names(family_lines))
     shared = [
         F.col("scan_code"),
         upc_key("scan_code").alias("upc"),
@@ -239,11 +235,7 @@ def store_extract(
         .agg(*slot_aggs)
     )
 
-    combined = (
-        driving.join(families, FAMILY_KEY, "left")
-        .join(offers, ITEM_KEY, "left")
-        .join(taxes, ITEM_KEY, "left")
-    )
+    combined = with_family(driving.distinct(), families).join(offers, ITEM_KEY, "left").join(taxes, ITEM_KEY, "left")
     for arr in ["_family", *[f"_{s.prefix}" for s in stores], *[f"_{n}" for n in slot_names]]:
         combined = combined.withColumn(arr, F.explode_outer(arr))
 

@@ -38,6 +38,14 @@ INVENTORY_MASTER = T.StructType([
     _f("ord_quantityinorderunit", MONEY),
 ])
 
+# A change to an item in a store: when, what ('D' removes it), and the item's new row.
+INVENTORY_CHANGES = T.StructType([
+    _f("chg_pk", T.LongType(), False),
+    _f("chg_at", T.TimestampNTZType(), False),
+    _f("chg_op", T.StringType()),
+    *INVENTORY_MASTER.fields,
+])
+
 ITEM_TAX_LINKS = T.StructType([
     _f("ilt_pk", T.LongType(), False),
     _f("ilt_inv_fk", T.LongType(), False),

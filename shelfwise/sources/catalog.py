@@ -19,6 +19,14 @@ def source_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(source_dir: str, name: str) -> str:
+    """A source for a stream to read, whether it is one file or a folder that receives files.
+
+    Streams take a plain path for a folder; the pattern, which only the source itself fits, allows both.
+    """
+    return source_path(source_dir, name).removesuffix("t") + "[t]"
+
+
 def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read one catalog source with its declared schema."""
     if name not in SOURCES:
@@ -52,6 +60,7 @@ def read_jdbc(
         .option("lowerBound", str(lower_bound))
         .option("upperBound", str(upper_bound))
         .option("numPartitions", str(num_partitions))
+        .option("preferTimestampNTZ", "true")
     )
     for key, value in (properties or {}).items():
         reader = reader.option(key, value)

@@ -16,6 +16,15 @@ from pyspark.sql import types as T
 REASON = "reject_reason"
 
 
+def _typed(df: DataFrame, field: T.StructField) -> Column:
+    """A column in its declared type; NULL where the type can't hold the value, such as 2.7 in an integer."""
+    raw, stored = F.col(field.name), df.schema[field.name].dataType
+    if stored == field.dataType:
+        return raw
+    value = raw.try_cast(field.dataType)
+    return value if isinstance(stored, T.StringType) else F.when(value.try_cast(stored) == raw, value)
+
+
 def _reason(df: DataFrame, schema: T.StructType) -> Column:
     """The first declared column a row breaks, as 'missing:c', 'null:c' or 'type:c'; NULL if none."""
     present = set(df.columns)
@@ -25,7 +34,7 @@ def _reason(df: DataFrame, schema: T.StructType) -> Column:
             pieces.append(F.lit(f"missing:{f.name}"))
             continue
         raw = F.col(f.name)
-        fits = raw if df.schema[f.name].dataType == f.dataType else raw.try_cast(f.dataType)
+        fits = _typed(df, f)
         piece = F.when(raw.isNotNull() & fits.isNull(), F.lit(f"type:{f.name}"))
         if not f.nullable:
             piece = piece.when(raw.isNull(), F.lit(f"null:{f.name}"))
@@ -39,8 +48,7 @@ def enforce_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
     typed = []
     for f in schema.fields:
         if f.name in present:
-            c = F.col(f.name)
-            typed.append((c if df.schema[f.name].dataType == f.dataType else c.try_cast(f.dataType)).alias(f.name))
+            typed.append(_typed(df, f).alias(f.name))
         else:
             typed.append(F.lit(None).cast(f.dataType).alias(f.name))
     return df.select(*typed, _reason(df, schema).alias(REASON))

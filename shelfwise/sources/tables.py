@@ -38,3 +38,35 @@ def stage(df: DataFrame, name: str = "table") -> DataFrame:
     path = f"{shared_folder(df.sparkSession)}/stage/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _versions(spark: SparkSession, path: str) -> dict[int, bool]:
+    """The numbers of a table's versions, and whether each is complete."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    folder = hadoop.Path(path)
+    fs = folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    if not fs.exists(folder):
+        return {}
+    found = [s.getPath() for s in fs.listStatus(folder) if s.getPath().getName().startswith("version=")]
+    return {int(p.getName().removeprefix("version=")): fs.exists(hadoop.Path(p, "_SUCCESS")) for p in found}
+
+
+def current_version(spark: SparkSession, path: str) -> str:
+    """The folder of the newest complete version of the table at ``path``."""
+    complete = [n for n, done in _versions(spark, path).items() if done]
+    if not complete:
+        raise FileNotFoundError(f"no complete version of {path}")
+    return f"{path}/version={max(complete)}"
+
+
+def publish_version(df: DataFrame, path: str) -> str:
+    """Write ``df`` as the next version of the table at ``path`` and return the version's folder.
+
+    A version counts from the moment its ``_SUCCESS`` file exists, which Spark
+    writes last.  Until then readers get the previous version whole, also after a
+    run that stopped part way, and on object stores, where renames aren't atomic.
+    Earlier versions stay until the table's owner removes them.
+    """
+    folder = f"{path}/version={max(_versions(df.sparkSession, path), default=0) + 1}"
+    df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
+    return folder

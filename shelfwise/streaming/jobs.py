@@ -1,7 +1,7 @@
 """Streaming jobs over source folders that receive new Parquet files.
 
-``source`` is a folder that receives Parquet files of one catalog source
-(``pattern`` picks that source's files when several sources share it);
+``source`` is a folder that receives Parquet files of one catalog source, or a
+path pattern (see ``shelfwise.sources.catalog.stream_path``);
 ``root`` is the job's own folder for its checkpoint and changelog.  Each
 function processes every file available now and returns the current result;
 calling it again later processes only the files that arrived since.
@@ -26,22 +26,20 @@ from shelfwise.schemas import INVENTORY_MASTER, ITEM_TAX_LINKS, PRICE_SHEET_LINE
 from shelfwise.streaming.changelog import changelog_writer, current_view, run_to_completion
 
 
-def _stream(spark: SparkSession, source: str, schema, files_per_batch: int | None, pattern: str | None = None) -> DataFrame:
+def _stream(spark: SparkSession, source: str, schema, files_per_batch: int | None) -> DataFrame:
     reader = spark.readStream.schema(schema)
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(source)
 
 
-def inventory_stream_latest(spark: SparkSession, source: str, root: str, files_per_batch: int | None = None, pattern: str | None = None) -> DataFrame:
+def inventory_stream_latest(spark: SparkSession, source: str, root: str, files_per_batch: int | None = None) -> DataFrame:
     """Most recently sold inventory row per scan code, maintained as rows arrive.
 
     State per scan code is the best row so far and the row count; both
     merge associatively, so arrival order and batching do not matter.
     """
-    rows = _stream(spark, source, INVENTORY_MASTER, files_per_batch, pattern).select(
+    rows = _stream(spark, source, INVENTORY_MASTER, files_per_batch).select(
         blank("inv_scancode").alias("scan_code"), sale_date("sil_lastsold").alias("last_sold"), *ITEM_KEY, "inv_sto_fk"
     )
     best = F.struct(*latest_first("last_sold"), "inv_pk", "inv_cpk", "inv_sto_fk", "last_sold")
@@ -58,14 +56,13 @@ def store_tax_stream_status(
     root: str,
     stores: Sequence[Store] = REPORTED_STORES,
     files_per_batch: int | None = None,
-    pattern: str | None = None,
 ) -> DataFrame:
     """Per-store tax status of every inventory item, kept current as tax links arrive.
 
     State per item is its set of codes per store (bounded by the code list),
     so a repeated link changes nothing.
     """
-    links = _stream(spark, source, ITEM_TAX_LINKS, files_per_batch, pattern).where(F.col("ilt_sto_fk").isin([s.key for s in stores]))
+    links = _stream(spark, source, ITEM_TAX_LINKS, files_per_batch).where(F.col("ilt_sto_fk").isin([s.key for s in stores]))
     agg = links.groupBy(F.col("ilt_inv_fk").alias("inv_pk"), F.col("ilt_inv_cfk").alias("inv_cpk")).agg(
         *[F.collect_set(F.when(F.col("ilt_sto_fk") == s.key, F.col("ilt_tax_fk"))).alias(f"{s.prefix}_codes") for s in stores]
     )
@@ -77,9 +74,9 @@ def store_tax_stream_status(
     )
 
 
-def sheet_arrivals_daily(spark: SparkSession, source: str, root: str, files_per_batch: int | None = None, pattern: str | None = None) -> DataFrame:
+def sheet_arrivals_daily(spark: SparkSession, source: str, root: str, files_per_batch: int | None = None) -> DataFrame:
     """Received sheet lines per vendor and day, every version and every late line counted."""
-    lines = _stream(spark, source, PRICE_SHEET_LINES, files_per_batch, pattern).withColumn("received_day", F.to_date("received_at"))
+    lines = _stream(spark, source, PRICE_SHEET_LINES, files_per_batch).withColumn("received_day", F.to_date("received_at"))
     agg = lines.groupBy("vendor", "received_day").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.collect_set("sheet_id").alias("sheets"),
@@ -96,7 +93,6 @@ def price_sheet_stream_audit(
     report: DataFrame,
     root: str,
     files_per_batch: int | None = None,
-    pattern: str | None = None,
 ) -> DataFrame:
     """Audit sheet lines as they arrive, keeping one current audited row per sheet line.
 
@@ -106,7 +102,7 @@ def price_sheet_stream_audit(
     changed, against a report that stays fixed for the run; the report is
     cut to one row per lookup key once, before the stream starts.
     """
-    lines = _stream(spark, source, PRICE_SHEET_LINES, files_per_batch, pattern)
+    lines = _stream(spark, source, PRICE_SHEET_LINES, files_per_batch)
     others = [c for c in lines.columns if c not in SHEET_LINE_KEY]
     newest = lines.groupBy(*SHEET_LINE_KEY).agg(F.max(F.struct("received_at", "line_id", *[c for c in others if c not in ("received_at", "line_id")])).alias("v"))
     current = newest.select(*SHEET_LINE_KEY, *[F.col(f"v.{c}").alias(c) for c in others])

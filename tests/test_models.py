@@ -33,11 +33,12 @@ def test_margin_anomaly_flags_finds_the_keying_error(spark):
     # Made-up offers: one group of steady margins with one cost typed ten times too high.
     rows = [_offer(i, "20", "Acme", "6.00", "10.00") for i in range(1, 9)]
     rows += [_offer(9, "20", "Acme", "6.10", "10.00"), _offer(10, "20", "Acme", "60.00", "10.00")]
-    rows += [_offer(11, "30", "Tiny", "1.00", "9.00"), _offer(12, "30", "Tiny", "8.00", "9.00")]  # too few peers
+    rows += [_offer(11, "30", "Tiny", "1.00", "9.00"), _offer(12, "30", "Tiny", "8.00", "9.00")]  # too few peers: compared with all
+    rows += [_offer(100 + i, "40", "Wide", str(10 - i / 2), "10.00") for i in range(1, 20)]
+    rows.append(_offer(15, "50", "Lone", "100.00", "10.00"))  # the only offer of its group, and absurd
     rows += [_offer(13, "20", "Acme", None, "10.00"), _offer(14, "20", "Acme", "1.00", "0")]  # no margin
     flagged = {r.inv_pk for r in margin_anomaly_flags(_inventory(spark, rows)).collect()}
-    assert flagged == {9, 10} or flagged == {10}
-    assert 10 in flagged
+    assert flagged == {10, 15}
 
 
 def test_retail_suggestion_uses_sub_dept_median_markup(spark):

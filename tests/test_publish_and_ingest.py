@@ -5,12 +5,16 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from shelfwise.plans.audit import current_lines
+from shelfwise import jobs
+from shelfwise.operators.family import FAMILY_KEY, with_family
+from shelfwise.plans.audit import AUDIT_HEADERS, current_lines
 from shelfwise.plans.publish import CSV_OPTIONS, export_csv, publish_month, read_month
 from shelfwise.plans.report import item_report, present, report_order
 from shelfwise.schemas import ITEM_TAX_LINKS
+from shelfwise.session import job_location
 from shelfwise.sources.catalog import load_catalog
 from shelfwise.sources.ingest import accepted, enforce_schema, rejected
+from shelfwise.sources.tables import current_version, publish_version
 from tests.compare import spark_rows
 
 
@@ -32,6 +36,56 @@ def test_rerun_replaces_only_its_month(spark, data_dir):
     assert spark_rows(publish_month(spark, changed, table, november)) == again
 
 
+def test_stopped_run_leaves_the_previous_version(spark, tmp_path):
+    table = f"{tmp_path}/table"
+    publish_version(spark.range(3), table)
+    spark.range(2).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{table}/version=2")  # never completed
+    assert spark.read.parquet(current_version(spark, table)).count() == 3
+    publish_version(spark.range(5), table)
+    assert spark.read.parquet(current_version(spark, table)).count() == 5
+
+
+def test_monthly_run_audits_and_exports_valid_current_lines(spark, data_dir):
+    source = f"{data_dir}/odd"
+    row = jobs.monthly_run(spark, source).first()
+    checked = jobs.price_sheet_validation(spark, source)
+    valid = checked.where("valid").select("line_id").distinct()
+    audit = jobs.current_price_audit(spark, source).join(valid, "line_id", "left_semi")
+    assert row.run_label == "2025 November"
+    assert row.report_rows == jobs.item_report(spark, source).count()
+    assert (row.audit_lines, row.matched_lines) == (audit.count(), audit.where("matched").count())
+    assert row.invalid_lines == checked.where("NOT valid").count()
+    files = job_location(spark, "monthly_run", source=source) + "/exports/2025-11/audit"
+    exported = spark.read.options(**CSV_OPTIONS).csv(files)
+    assert exported.count() == row.audit_lines
+    assert exported.columns == list(AUDIT_HEADERS.values()) and len(exported.columns) == 25
+    assert jobs.monthly_run(spark, source).first() == row
+
+
+def test_ingest_rejects_values_that_a_cast_would_change(spark):
+    raw = spark.createDataFrame([(1, 10, 1, 12, 2.0), (2, 11, 1, 12, 2.7)], "ilt_pk long, ilt_inv_fk long, ilt_inv_cfk int, ilt_sto_fk int, ilt_tax_fk double")
+    annotated = enforce_schema(raw, ITEM_TAX_LINKS)
+    assert [r.ilt_tax_fk for r in accepted(annotated).collect()] == [2]
+    assert [(r.ilt_pk, r.reject_reason) for r in rejected(annotated).collect()] == [(2, "type:ilt_tax_fk")]
+
+
+def test_rows_without_a_family_key_are_spread(spark):
+    items = spark.range(8000).selectExpr("id AS inv_pk", "1 AS inv_cpk", "IF(id % 4 = 0, id % 100, NULL) AS inv_fml_fk", "IF(id % 8 < 6, 1, NULL) AS inv_fml_cfk")
+    families = spark.range(0, 100, 8).selectExpr("id AS inv_fml_fk", "1 AS inv_fml_cfk", "concat('line ', id) AS family_line")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        joined = with_family(items, families)
+        assert spark_rows(joined) == spark_rows(items.join(families, FAMILY_KEY, "left").select(*joined.columns))
+        sizes = [r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
+        assert max(sizes) < 2 * 8000 / 8
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
 def test_csv_export_round_trip(spark, data_dir):
     cat = load_catalog(spark, f"{data_dir}/sf0.001")
     shown = present(report_order(item_report(cat.inventory, cat.tax_links, cat.family_lines)))

@@ -4,6 +4,7 @@ import tempfile
 
 import pytest
 
+from shelfwise import jobs
 from shelfwise.plans.audit import CURRENT_AUDIT_COLUMNS, current_lines, current_price_audit
 from shelfwise.plans.report import item_report, latest_per_scan_code
 from shelfwise.plans.stores import store_tax_status
@@ -72,3 +73,13 @@ def test_sheet_arrivals_daily(spark, catalog, data_dir):
         F.count(F.when(F.col("effective_date") < day, 1)).alias("n_late"),
     )
     assert spark_rows(got) == spark_rows(expected)
+
+
+def test_streams_read_a_source_of_one_file_or_of_many(spark, catalog, data_dir):
+    many = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _feed(catalog.inventory, f"{many}/inventory_master.parquet", 3)
+    _feed(catalog.tax_links, f"{many}/item_tax_links.parquet", 2)
+    for folder in (f"{data_dir}/odd", many):
+        got = jobs.inventory_stream_latest(spark, folder)
+        assert spark_rows(got) == spark_rows(latest_per_scan_code(catalog.inventory).select(*got.columns))
+    assert spark_rows(jobs.store_tax_stream_status(spark, many)) == spark_rows(store_tax_status(catalog.inventory, catalog.tax_links))
