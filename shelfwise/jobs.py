@@ -19,10 +19,10 @@ from shelfwise.plans import changes, checks
 from shelfwise.plans import report as report_plans
 from shelfwise.plans import sheets
 from shelfwise.plans import stores as store_plans
-from shelfwise.schemas import INVENTORY_CHANGES
+from shelfwise.schemas import INVENTORY_CHANGES, SUB_DEPT_DECISIONS
 from shelfwise.session import job_location
 from shelfwise.sources.catalog import load_catalog, read_source, source_path, stream_path
-from shelfwise.sources.tables import publish_version, replace_table
+from shelfwise.sources.tables import latest_table, publish_version, replace_table, stage
 
 Day = dt.date | str | None
 
@@ -260,17 +260,40 @@ def scan_code_shapes(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- price sheets and the audit ---------------------------------------------
 
 def price_sheet_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
-    return sheets.price_sheet_upsert(_sheet(spark, source_dir))
+    """Merge the received lines into the table of current lines and return its new version."""
+    table = job_location(spark, "current_sheet_lines", source=source_dir)
+    received, current = _sheet(spark, source_dir), latest_table(spark, table)
+    merged = sheets.price_sheet_upsert(received if current is None else current.unionByName(received))
+    return spark.read.parquet(publish_version(merged, table))
 
 
 def price_sheet_validation(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Validation of every line; invalid lines and their reason also go to a quarantine table."""
+    """Validation of every line; invalid lines go to a quarantine table with their reason, valid ones to the table to be audited."""
     sheet = _sheet(spark, source_dir)
-    quarantine = sheet.withColumn("reason", sheets.validation_reason()).where("reason IS NOT NULL")
-    quarantine.write.mode("overwrite").parquet(job_location(spark, "price_sheet_quarantine", source=source_dir))
+    checked = sheet.withColumn("reason", sheets.validation_reason())
+    _keep(spark, checked.where("reason IS NOT NULL"), "price_sheet_quarantine", source_dir)
+    _keep(spark, checked.where("reason IS NULL").drop("reason"), "price_sheet_to_audit", source_dir)
     return sheets.price_sheet_validation(sheet)
 
 
+def new_item_setup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Catalog records for the new items on vendor sheets, written as a table.
+
+    Where the vendor names no sub-department, one is suggested from buyers' earlier
+    decisions.  How many withheld decisions are suggested rightly goes to a table of its own.
+    """
+    from pyspark.sql import functions as F
+
+    from shelfwise.plans import models
+
+    decisions = spark.read.schema(SUB_DEPT_DECISIONS).parquet(source_path(source_dir, "sub_dept_decisions"))
+    _keep(spark, models.decision_accuracy(decisions), "new_item_setup_accuracy", source_dir)
+    items = models.suggest_from_decisions(stage(sheets.new_items(_sheet(spark, source_dir), _inventory(spark, source_dir)), "new-items"), decisions)
+    source = F.when(F.col("sub_dept").isNull(), "learned").otherwise("vendor")
+    records = items.withColumns({"sub_dept_source": source, "sub_dept": F.coalesce("sub_dept", "predicted_sub_dept")})
+    return _keep(spark, records.drop("predicted_sub_dept"), "new_item_setup", source_dir)
+
+
 def late_sheet_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return sheets.late_sheet_lines(_sheet(spark, source_dir))
 

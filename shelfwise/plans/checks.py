@@ -55,17 +55,14 @@ def upc_collisions(inventory: DataFrame) -> DataFrame:
 
 def duplicate_scan_codes(inventory: DataFrame) -> DataFrame:
     """Non-empty raw scan codes held by two or more item keys."""
-    rows = inventory.where(F.col("inv_scancode") != "")
-    per_item = rows.groupBy(F.col("inv_scancode").alias("scan_code"), *ITEM_KEY).agg(
-        F.count(F.lit(1)).alias("n_rows"), F.collect_set("inv_sto_fk").alias("stores")
-    )
     return (
-        per_item.groupBy("scan_code")
+        inventory.where(F.col("inv_scancode") != "")
+        .groupBy(F.col("inv_scancode").alias("scan_code"))
         .agg(
-            F.count(F.lit(1)).alias("n_items"),
-            F.sum("n_rows").alias("n_rows"),
-            F.size(F.array_distinct(F.flatten(F.collect_list("stores")))).cast("bigint").alias("n_stores"),
-            F.array_sort(F.collect_list(F.struct(*ITEM_KEY))).alias("items"),
+            F.count_distinct(*ITEM_KEY).alias("n_items"),
+            F.count(F.lit(1)).alias("n_rows"),
+            F.count_distinct("inv_sto_fk").alias("n_stores"),
+            F.array_sort(F.collect_set(F.struct(*ITEM_KEY))).alias("items"),
         )
         .where(F.col("n_items") >= 2)
     )

@@ -268,19 +268,14 @@ def supplier_summary(inventory: DataFrame) -> DataFrame:
 def family_line_summary(inventory: DataFrame, family_lines: DataFrame) -> DataFrame:
     """Per family line: items, rows and stores using it and its last sale; unused lines show zeros."""
     lines = family_lines.groupBy("fml_pk", "fml_cpk").agg(F.min("fml_name").alias("fml_name"))
-    per_item = inventory.where(F.col("inv_fml_fk").isNotNull() & F.col("inv_fml_cfk").isNotNull()).groupBy(
-        F.col("inv_fml_fk").alias("fml_pk"), F.col("inv_fml_cfk").alias("fml_cpk"), *ITEM_KEY
+    usage = inventory.where(F.col("inv_fml_fk").isNotNull() & F.col("inv_fml_cfk").isNotNull()).groupBy(
+        F.col("inv_fml_fk").alias("fml_pk"), F.col("inv_fml_cfk").alias("fml_cpk")
     ).agg(
+        F.count_distinct(*ITEM_KEY).alias("n_items"),
         F.count(F.lit(1)).alias("n_rows"),
-        F.collect_set("inv_sto_fk").alias("stores"),
+        F.count_distinct("inv_sto_fk").alias("n_stores"),
         F.max(sale_date("sil_lastsold")).alias("last_sold"),
     )
-    usage = per_item.groupBy("fml_pk", "fml_cpk").agg(
-        F.count(F.lit(1)).alias("n_items"),
-        F.sum("n_rows").alias("n_rows"),
-        F.size(F.array_distinct(F.flatten(F.collect_list("stores")))).cast("bigint").alias("n_stores"),
-        F.max("last_sold").alias("last_sold"),
-    )
     return lines.join(usage, ["fml_pk", "fml_cpk"], "left").select(
         "fml_pk",
         "fml_cpk",

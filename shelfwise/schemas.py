@@ -46,6 +46,17 @@ INVENTORY_CHANGES = T.StructType([
     *INVENTORY_MASTER.fields,
 ])
 
+# Sub-departments that buyers chose for earlier vendor lines.
+SUB_DEPT_DECISIONS = T.StructType([
+    _f("dec_pk", T.LongType(), False),
+    _f("decided_on", T.DateType()),
+    _f("vendor", T.StringType()),
+    _f("description", T.StringType()),
+    _f("size_uom", T.StringType()),
+    _f("sub_dept", T.StringType()),
+    _f("sub_dept_name", T.StringType()),
+])
+
 ITEM_TAX_LINKS = T.StructType([
     _f("ilt_pk", T.LongType(), False),
     _f("ilt_inv_fk", T.LongType(), False),

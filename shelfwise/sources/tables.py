@@ -59,6 +59,14 @@ def current_version(spark: SparkSession, path: str) -> str:
     return f"{path}/version={max(complete)}"
 
 
+def latest_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """The newest complete version of the table at ``path``, None before the first."""
+    try:
+        return spark.read.parquet(current_version(spark, path))
+    except FileNotFoundError:
+        return None
+
+
 def publish_version(df: DataFrame, path: str) -> str:
     """Write ``df`` as the next version of the table at ``path`` and return the version's folder.
 

@@ -1,4 +1,4 @@
-"""A changelog table fed by ``foreachBatch`` and its current view."""
+"""A changelog fed by ``foreachBatch`` and the table of current rows that it is merged into."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators.choose import last_per_key
+from shelfwise.sources.tables import latest_table, publish_version
 
 BATCH = "batch_id"
 
@@ -27,10 +28,22 @@ def changelog_writer(path: str, transform: Callable[[DataFrame], DataFrame] | No
     return write
 
 
-def current_view(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
-    """The latest changelog row of every key."""
-    log = spark.read.parquet(path)
-    return last_per_key(log, keys, [F.col(BATCH)]).drop(BATCH)
+def merge_changelog(spark: SparkSession, root: str, keys: Sequence[str]) -> DataFrame:
+    """Bring the table ``root/current``, one row per key, up to date with ``root/changelog`` and return it.
+
+    Only batches that the table hasn't seen are read, so a run costs the table and
+    its new rows, not the whole history.  Call it between runs of the stream.
+    """
+    table = latest_table(spark, f"{root}/current")
+    rows = spark.read.parquet(f"{root}/changelog")
+    if table is not None:
+        seen = table.agg(F.max(BATCH)).first()[0]
+        rows = rows.where(F.col(BATCH) > (-1 if seen is None else seen))
+        if rows.isEmpty():
+            return table.drop(BATCH)
+        rows = table.unionByName(rows)
+    merged = last_per_key(rows, keys, [F.col(BATCH)])
+    return spark.read.parquet(publish_version(merged, f"{root}/current")).drop(BATCH)
 
 
 def run_to_completion(query_builder, checkpoint: str, sink: Callable[[DataFrame, int], None], output_mode: str = "update") -> None:

@@ -2,7 +2,7 @@
 
 ``source`` is a folder that receives Parquet files of one catalog source, or a
 path pattern (see ``shelfwise.sources.catalog.stream_path``);
-``root`` is the job's own folder for its checkpoint and changelog.  Each
+``root`` is the job's own folder for its checkpoint, changelog and current table.  Each
 function processes every file available now and returns the current result;
 calling it again later processes only the files that arrived since.
 """
@@ -23,7 +23,7 @@ from shelfwise.operators.choose import latest_first
 from shelfwise.operators.offers import ITEM_KEY
 from shelfwise.plans.audit import CURRENT_AUDIT_COLUMNS, SHEET_LINE_KEY, audit_with_lookup, report_lookup
 from shelfwise.schemas import INVENTORY_MASTER, ITEM_TAX_LINKS, PRICE_SHEET_LINES
-from shelfwise.streaming.changelog import changelog_writer, current_view, run_to_completion
+from shelfwise.streaming.changelog import changelog_writer, merge_changelog, run_to_completion
 
 
 def _stream(spark: SparkSession, source: str, schema, files_per_batch: int | None) -> DataFrame:
@@ -46,7 +46,7 @@ def inventory_stream_latest(spark: SparkSession, source: str, root: str, files_p
     agg = rows.groupBy("scan_code").agg(F.min(best).alias("b"), F.count(F.lit(1)).alias("n_rows"))
     out = agg.select("scan_code", "b.inv_pk", "b.inv_cpk", "b.inv_sto_fk", "b.last_sold", "n_rows")
     run_to_completion(out, f"{root}/checkpoint", changelog_writer(f"{root}/changelog"))
-    return current_view(spark, f"{root}/changelog", ["scan_code"])
+    return merge_changelog(spark, root, ["scan_code"])
 
 
 def store_tax_stream_status(
@@ -67,7 +67,7 @@ def store_tax_stream_status(
         *[F.collect_set(F.when(F.col("ilt_sto_fk") == s.key, F.col("ilt_tax_fk"))).alias(f"{s.prefix}_codes") for s in stores]
     )
     run_to_completion(agg, f"{root}/checkpoint", changelog_writer(f"{root}/changelog"))
-    codes = current_view(spark, f"{root}/changelog", ITEM_KEY)
+    codes = merge_changelog(spark, root, ITEM_KEY)
     items = inventory.select(*ITEM_KEY).distinct()
     return items.join(codes, ITEM_KEY, "left").select(
         *ITEM_KEY, *[tax_status(F.col(f"{s.prefix}_codes"), s.labels()).alias(f"{s.prefix}_tax") for s in stores]
@@ -83,7 +83,7 @@ def sheet_arrivals_daily(spark: SparkSession, source: str, root: str, files_per_
         F.count(F.when(F.col("effective_date") < F.col("received_day"), F.lit(1))).alias("n_late"),
     )
     run_to_completion(agg, f"{root}/checkpoint", changelog_writer(f"{root}/changelog"))
-    view = current_view(spark, f"{root}/changelog", ["vendor", "received_day"])
+    view = merge_changelog(spark, root, ["vendor", "received_day"])
     return view.select("vendor", "received_day", "n_lines", F.size("sheets").cast("bigint").alias("n_sheets"), "n_late")
 
 
@@ -114,6 +114,4 @@ def price_sheet_stream_audit(
         return audit_with_lookup(fixed, batch.select(*PRICE_SHEET_LINES.fieldNames())).select(*CURRENT_AUDIT_COLUMNS)
 
     run_to_completion(current, f"{root}/checkpoint", changelog_writer(f"{root}/changelog", audit))
-    return current_view(spark, f"{root}/changelog", SHEET_LINE_KEY).select(*CURRENT_AUDIT_COLUMNS)
-
-
+    return merge_changelog(spark, root, SHEET_LINE_KEY).select(*CURRENT_AUDIT_COLUMNS)
