@@ -30,6 +30,8 @@ WORD_DOCUMENTS = 5
 LABELLED_ROWS = 50_000
 TREES, DEPTH, SEED = 30, 6, 42
 
+#: So many words before a value are looked at: a name, an equals sign and one more, as in ``token = "..."``.
+WORDS_BEFORE = 3
 #: Words before a value that name a credential, and parts of paths that hold examples.
 NAMES_SECRET = r"(?i)(pass|pwd|secret|token|key|auth|credential)"
 EXAMPLE_PATH = r"(?i)(test|example|sample|fixture|doc|mock)"
@@ -42,13 +44,14 @@ def _share(pattern: str) -> Column:
 
 
 def candidates(documents: DataFrame, id_col: str, text_col: str, path_col: str) -> DataFrame:
-    """One row for each long run of key characters: where it stands, its value and its neighbours."""
+    """One row for each long run of key characters: where it stands, its value, the words before it and the next one."""
     rows = documents.select(F.col(id_col).alias("id"), F.coalesce(F.col(path_col).cast("string"), F.lit("")).alias("path"), words(F.col(text_col)).alias("words"))
     found = F.filter(F.transform("words", lambda w, i: F.struct(w.alias("word"), i.alias("at"))), lambda w: (F.length(w["word"]) >= MIN_CHARS) & w["word"].rlike(RUN))
     rows = rows.select("id", "path", "words", F.explode(found).alias("found"))
     rows = rows.select(
         "id", "path", F.col("found.at").alias("at"), F.col("found.word").alias("word"),
-        F.coalesce(F.get("words", F.col("found.at") - 1), F.lit("")).alias("before"), F.coalesce(F.get("words", F.col("found.at") + 1), F.lit("")).alias("after"),
+        F.array_join(F.slice("words", F.greatest(F.col("found.at") - WORDS_BEFORE, F.lit(0)) + 1, F.least(F.col("found.at"), F.lit(WORDS_BEFORE))), " ").alias("before"),
+        F.coalesce(F.get("words", F.col("found.at") + 1), F.lit("")).alias("after"),
     )
     runs = rows.withColumn("value", F.explode(F.regexp_extract_all("word", F.lit(RUN), F.lit(0))))
     # What stands before the value in its own word, as in name=value, is the nearest neighbour.
@@ -76,7 +79,7 @@ def describe(found: DataFrame, vocabulary: DataFrame) -> DataFrame:
             "path_depth": F.regexp_count("path", F.lit("/")),
             "named": F.concat("before", F.lit(" "), "label").rlike(NAMES_SECRET).cast("double"),
             "assigned": F.concat("before", F.lit(" "), "label").rlike("[=:]\\s*[\"']?$").cast("double"),
-            "word_before": F.length("before"),
+            "word_before": F.length(F.substring_index("before", " ", -1)),
             "word_after": F.length("after"),
         }
     )

@@ -34,6 +34,15 @@ def test_held_out_accuracy(spark):
     assert sum(got[i, digest(v)] == s for i, (_, v, s) in enumerate(rows) if i >= 200) >= 195
 
 
+def test_names_before_a_spaced_equals_sign_tell_secrets(spark):
+    rng = random.Random(5)
+    values = ["".join(rng.choices("0123456789abcdef", k=40)) for _ in range(200)]  # made up, the secrets among them too
+    rows = [(i, f'some text {("token", "commit")[i % 2]} = "{v}" and more', "src/app") for i, v in enumerate(values)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    labelled = spark.createDataFrame([(digest(v), i % 2 == 0) for i, v in enumerate(values[:100])], "digest string, is_secret boolean")
+    assert {r.doc_id: r.is_secret for r in scan_secrets(docs, labelled).collect()} == {i: i % 2 == 0 for i in range(200)}
+
+
 def test_odd_rows(spark):
     value = "AKIA" + "Q7" * 8  # made up
     docs = spark.createDataFrame([(1, None, None), (2, "", "a"), (3, f"k={value},{value}2", None), (3, f"k={value},{value}2", None)], "doc_id bigint, text string, source string")
