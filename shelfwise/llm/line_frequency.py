@@ -2,12 +2,12 @@
 
 Within a text, the rules look at its length and at words in repeated passages.
 Across documents, every line is hashed and the distinct documents of its host
-that hold it are counted.  A line found in more than a stated share of a host's
-documents is boilerplate and doesn't count as content; a document with too
-little content left is depleted and rejected.
+that hold it are counted.  A line that a stated number of them hold beside
+content of their own is boilerplate and doesn't count as content; a document
+with too little content left is depleted and rejected.
 
 All work is done by Spark's own functions.  Lines shuffle as 8-byte hashes, once
-to be counted and once more, only for boilerplate, to be charged to documents.
+to be counted and once more, only those in common, to be charged to documents.
 """
 
 from __future__ import annotations
@@ -29,15 +29,14 @@ class Limits:
     """When a document fails.
 
     min_words, max_repeat_percent: limits within the text.
-    host_share, host_documents: a line is boilerplate once it stands in more
-    than that share of its host's documents and in at least so many of them.
+    host_documents: a line is boilerplate once so many distinct texts of its host
+    hold it beside content of their own, however large the host is.
     content_left: the least share of characters outside boilerplate lines.
     """
 
     min_words: int = 10
     max_repeat_percent: int = 20
-    host_share: float = 0.1
-    host_documents: int = 100
+    host_documents: int = 10
     content_left: float = 0.2
 
 
@@ -92,16 +91,29 @@ def text_counts(documents: DataFrame, id_col: str, text_col: str, host_col: str)
     )
 
 
-def boilerplate_lines(texts: DataFrame, limits: Limits) -> DataFrame:
-    """(host, hash) of the lines that more distinct texts of their host hold than the limits allow."""
-    counted = (
-        texts.select("host", F.explode(F.array_distinct(F.transform("lines", lambda l: l["hash"]))).alias("hash"))
-        .groupBy("host", "hash")
-        .agg(F.count(F.lit(1)).alias("documents"))
-        .where(F.col("documents") >= limits.host_documents)
-    )
-    hosts = texts.groupBy("host").agg(F.count(F.lit(1)).alias("host_documents"))
-    return counted.join(hosts, "host").where(F.col("documents") > limits.host_share * F.col("host_documents")).select("host", "hash")
+def _mostly_made_of(lines: DataFrame, limits: Limits) -> DataFrame:
+    """(host, text_hash) of the texts that have too little content besides the given lines of theirs."""
+    shared = lines.groupBy("host", "text_hash", "all_chars").agg(F.sum("chars").alias("shared_chars"))
+    return shared.where(F.col("all_chars") - F.col("shared_chars") < limits.content_left * F.col("all_chars")).select("host", "text_hash")
+
+
+def depleted_texts(texts: DataFrame, limits: Limits) -> DataFrame:
+    """(host, text_hash) of the distinct texts that have too little content outside boilerplate lines.
+
+    Near copies share all their lines, but no text with other content holds them.  So
+    texts that are mostly made of shared lines don't count when it is settled which of
+    these lines are boilerplate, and a group of near copies is never rejected whole.
+    """
+    line, enough = ["host", "hash"], F.col("documents") >= limits.host_documents
+    held = texts.select("host", F.explode(F.array_distinct(F.transform("lines", lambda l: l["hash"]))).alias("hash"))
+    common = stage(held.groupBy(line).agg(F.count(F.lit(1)).alias("documents")).where(enough).select(line), "common-lines")
+    all_chars = F.aggregate("lines", F.lit(0).cast("bigint"), lambda n, l: n + l["chars"])
+    lines = texts.select("host", "text_hash", all_chars.alias("all_chars"), F.explode("lines").alias("line")).select("host", "text_hash", "all_chars", "line.*")
+    lines = stage(lines.join(common, line), "lines-in-common")
+    suspects = stage(_mostly_made_of(lines, limits), "suspects")
+    others = lines.join(suspects, ["host", "text_hash"], "left_anti").select(*line, "text_hash").distinct()
+    boilerplate = stage(others.groupBy(line).agg(F.count(F.lit(1)).alias("documents")).where(enough).select(line), "boilerplate")
+    return _mostly_made_of(lines.join(suspects, ["host", "text_hash"], "left_semi").join(boilerplate, line), limits)
 
 
 def judge_documents(documents: DataFrame, limits: Limits = Limits(), id_col: str = "doc_id", text_col: str = "text", host_col: str = "source") -> DataFrame:
@@ -114,16 +126,7 @@ def judge_documents(documents: DataFrame, limits: Limits = Limits(), id_col: str
     """
     counts = stage(text_counts(documents, id_col, text_col, host_col), "text-counts")
     texts = stage(counts.groupBy("host", "text_hash").agg(F.first("lines").alias("lines")), "texts")
-    shared = stage(boilerplate_lines(texts, limits), "boilerplate")
-    lines = texts.select("host", "text_hash", F.aggregate("lines", F.lit(0).cast("bigint"), lambda n, l: n + l["chars"]).alias("all_chars"), F.explode("lines").alias("line"))
-    depleted = (
-        lines.select("host", "text_hash", "all_chars", F.col("line.hash").alias("hash"), F.col("line.chars").alias("chars"))
-        .join(shared, ["host", "hash"])
-        .groupBy("host", "text_hash", "all_chars")
-        .agg(F.sum("chars").alias("shared_chars"))
-        .where(F.col("all_chars") - F.col("shared_chars") < limits.content_left * F.col("all_chars"))
-        .select("host", "text_hash", F.lit(True).alias("depleted"))
-    )
+    depleted = depleted_texts(texts, limits).withColumn("depleted", F.lit(True))
     failed = (F.col("n_words") < limits.min_words) | (100 * F.col("n_repeat_words") > limits.max_repeat_percent * F.col("n_words"))
     return (
         counts.drop("lines")

@@ -43,12 +43,28 @@ def hosts(spark):
 
 
 def test_depleted_documents_go_by_host(hosts):
-    limits = Limits(min_words=0, max_repeat_percent=100, host_share=0.5, host_documents=3)
+    limits = Limits(min_words=0, max_repeat_percent=100, host_documents=3)
     kept = {r.doc_id: r.kept for r in judge_documents(hosts, limits).collect()}
     assert [k for k, v in kept.items() if not v] == [30]
     assert sorted(r.doc_id for r in keep_good_documents(hosts, limits).collect()) == [*range(8), 20, 31, 31, 32]
 
 
+def test_boilerplate_counts_alike_on_hosts_of_any_size(spark):
+    menu = "home and news and sport and weather and travel and more from us"
+
+    def own(name, n):
+        return " ".join(f"{name}{n}x{k}" for k in range(12))
+
+    rows = [("small", f"{menu}\n{own('s', i)}") for i in range(12)] + [("hot", f"{menu}\n{own('h', i)}" if i < 12 else own("h", i)) for i in range(1000)]
+    rows += [(host, f"{menu}\nend") for host in ("small", "hot", "other")]
+    # Near copies: ten long lines in common, one short line of their own, and the menu.
+    article = "\n".join(own("line", k) for k in range(10))
+    rows += [("hot", f"{menu}\n{article}\ncopy {i}") for i in range(300)]
+    docs = spark.createDataFrame([(i, text, host) for i, (host, text) in enumerate(rows)], "doc_id bigint, text string, source string")
+    rejected = {r.doc_id for r in judge_documents(docs).where("NOT kept").collect()}
+    assert [rows[i] for i in sorted(rejected)] == [("small", f"{menu}\nend"), ("hot", f"{menu}\nend")]
+
+
 def test_copies_are_one_document(spark):
     text = " ".join(map(str, range(40)))
     docs = spark.createDataFrame([(i, text, "a") for i in range(50)], "doc_id bigint, text string, source string")
