@@ -15,6 +15,9 @@ from shelfwise.llm import decontaminate, line_frequency, line_index, simhash, so
 from shelfwise.llm.jobs import MIX, read
 from shelfwise.sources.tables import stage
 
+#: Which texts are near copies of each other.
+NEAR = {"shingle_words": 4, "max_bits": 4}
+
 
 def quality_rules(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents that the quality rules keep."""
@@ -24,17 +27,18 @@ def quality_rules(spark: SparkSession, docs: DataFrame, source_dir: str) -> Data
 def line_dedup(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Texts without lines that ten or more documents hold.
 
-    A document that would lose more than half of its text is a copy of others and is
-    left to the next stage, which keeps one of them.
+    A document that has near copies and would lose more than half of its text is left
+    to the next stage, which keeps one of them.
     """
+    copies = stage(simhash.ids_with_copies(docs, **NEAR), "ids-with-copies")
     others = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
-    cleaned = line_index.remove_shared_lines(docs, min_documents=10, least_left=0.5, carry=others)
+    cleaned = line_index.remove_shared_lines(docs, min_documents=10, least_left=0.5, copies=copies, carry=others)
     return cleaned.withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """One document of each group of near copies."""
-    return simhash.keep_one_of_each(docs, shingle_words=4, max_bits=4)
+    return simhash.keep_one_of_each(docs, **NEAR)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -143,12 +143,20 @@ def index_lines(documents: DataFrame, text_col: str = "text", min_chars: int = 1
 
 
 def remove_shared_lines(
-    documents: DataFrame, min_documents: int = 10, min_chars: int = 1, least_left: float = 0.0, carry: Sequence[str] = (), id_col: str = "doc_id", text_col: str = "text"
+    documents: DataFrame,
+    min_documents: int = 10,
+    min_chars: int = 1,
+    least_left: float = 0.0,
+    copies: DataFrame | None = None,
+    carry: Sequence[str] = (),
+    id_col: str = "doc_id",
+    text_col: str = "text",
 ) -> DataFrame:
     """(id, text, n_lines, n_dropped) for every row: the text without lines that ``min_documents`` or more documents hold.
 
     A text of which less than the share ``least_left`` would stay is left whole: it is a
-    copy of other documents, not a text with shared lines in it.
+    copy of other documents, not a text with shared lines in it.  Where ``copies`` gives
+    the distinct ids of the documents that have copies, only their texts are left whole.
 
     Lines end at ``\\n``; the ones that stay are joined by it again.  A NULL or
     empty text is one empty line and stays empty.  Each row counts as a document,
@@ -165,20 +173,23 @@ def remove_shared_lines(
             hashes = line_hashes([x for own in lines for x in own], min_chars)
             shared = ((documents_with(index, shards, hashes) >= min_documents) & (hashes != 0)).tolist()
             texts, dropped, at = [], [], 0
-            for own in lines:
+            for own, copied in zip(lines, batch.column(2).to_pylist(), strict=True):
                 flags = shared[at : at + len(own)]
                 at += len(own)
                 left = b"\n".join(x for x, gone in zip(own, flags, strict=True) if not gone)
-                if len(left) < least_left * (sum(map(len, own)) + len(own) - 1):
+                if copied and len(left) < least_left * (sum(map(len, own)) + len(own) - 1):
                     left, flags = b"\n".join(own), []
                 texts.append(left)
                 dropped.append(sum(flags))
             counts = [pa.array([len(x) for x in lines], pa.int64()), pa.array(dropped, pa.int64())]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.binary()), *counts, *batch.columns[2:]], names=names)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.binary()), *counts, *batch.columns[3:]], names=names)
 
     carried = [F.col(c).alias(f"carried_{i}") for i, c in enumerate(carry)]
-    rows = documents.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"), *carried)
-    types = {f.name: f.dataType.simpleString() for f in rows.schema}
+    rows = documents.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"), F.lit(True).alias("copied"), *carried)
+    if copies is not None:
+        known = copies.select(F.col(id_col).alias("copy_id"), F.lit(True).alias("known"))
+        rows = rows.join(known, F.col("id").eqNullSafe(F.col("copy_id")), "left").withColumn("copied", F.col("known").isNotNull()).drop("copy_id", "known")
+    types = {f.name: f.dataType.simpleString() for f in rows.schema if f.name != "copied"}
     types = {"id": types.pop("id"), "text": types.pop("text"), "n_lines": "bigint", "n_dropped": "bigint", **types}
     names = list(types)
     cleaned = rows.mapInArrow(clean, ", ".join(f"{n} {t}" for n, t in types.items()))
