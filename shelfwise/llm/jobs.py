@@ -18,10 +18,11 @@ from shelfwise.sources.tables import stage
 #: Hosts and paths that are blocked, and the parts of them that are allowed all the same.
 URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
 
-#: Shares of tokens in a training mix; what is not listed shares the rest.
+#: Shares of tokens in a training mix; what is not listed shares the rest, such as the hundredth left for
+#: other and missing languages.
 MIX = {
     "source": {"src0": 0.25},
-    "lang": {"en": 0.5, "de": 0.2, "fr": 0.18, "es": 0.12},
+    "lang": {"en": 0.495, "de": 0.198, "fr": 0.1782, "es": 0.1188},
     "topic": {"prose": 0.95},
 }
 

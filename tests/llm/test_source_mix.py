@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from shelfwise.llm.jobs import MIX
 from shelfwise.llm.source_mix import OTHER, rake, sample_to_targets, topic
 
 
@@ -47,6 +48,15 @@ def test_absent_classes_and_empty_tables(spark, documents):
     assert sample_to_targets(odd, {"lang": {"en": 0.5}}).count() == 3
 
 
+def test_training_mix_keeps_other_and_missing_languages(spark):
+    i = F.col("id")
+    lang = F.when(i % 50 == 0, None).when(i % 50 == 1, "pt").otherwise(F.element_at(F.array(*map(F.lit, MIX["lang"])), (i % 4 + 1).cast("int")))
+    source = F.concat(F.lit("src"), F.floor(i / 50) % 3)
+    docs = spark.range(10000).select(i.alias("doc_id"), F.lit("a b c").alias("text"), source.alias("source"), lang.alias("lang"), F.lit("prose").alias("topic"))
+    kept = {r.lang for r in sample_to_targets(docs, MIX).select("lang").distinct().collect()}
+    assert kept == {*MIX["lang"], "pt", None}
+
+
 def test_topics(spark):
     texts = ["All rights reserved.", "mail a.b@example.org now", "a | b | c | d", "plain words", None]
     rows = spark.createDataFrame([(t,) for t in texts], "text string").select(topic(F.col("text"))).collect()
