@@ -6,12 +6,14 @@ Each job takes ``(spark, source_dir)``; the folder holds ``documents.parquet``,
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm import decontaminate, line_frequency, line_index, rule_ensemble, simhash, source_mix, url_rules, warc
+from shelfwise.llm.vector_codes import encode, fit_codebooks
 from shelfwise.session import shared_folder
 from shelfwise.sources.tables import stage
 
@@ -84,3 +86,16 @@ def shared_line_removal(spark: SparkSession, source_dir: str) -> DataFrame:
     """What is left of every document without the lines that ten or more documents hold."""
     cleaned = line_index.remove_shared_lines(read(spark, source_dir, "documents"), min_documents=10, min_chars=1)
     return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def vector_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A code of four bytes for every embedding, what it loses, and what the codes of its label lose together."""
+    embeddings = read(spark, source_dir, "embeddings")
+    books = fit_codebooks(embeddings)
+    coded = stage(encode(embeddings, books, carry=("label",)), "vector-codes")
+    # Staged, so that Spark sees how small the sums are, or can split a label that holds many rows.
+    losses = stage(coded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error")), "label-errors")
+    digest = hashlib.sha256(",".join(map(str, books.reshape(-1).tolist())).encode()).hexdigest()
+    return coded.join(losses, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
