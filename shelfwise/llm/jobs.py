@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm import decontaminate, line_frequency, line_index, rule_ensemble, simhash, source_mix, url_rules, warc
+from shelfwise.llm.personal_data import KINDS, find_personal_data
 from shelfwise.llm.vector_codes import encode, fit_codebooks
 from shelfwise.session import shared_folder
 from shelfwise.sources.tables import stage
@@ -99,3 +100,15 @@ def vector_codes(spark: SparkSession, source_dir: str) -> DataFrame:
     return coded.join(losses, F.col("label").eqNullSafe(F.col("of_label"))).select(
         "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
     )
+
+
+def personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where each document holds personal data, and how much of each kind the patterns alone find."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    sure = F.filter("spans", lambda s: s["by_pattern"])
+    counts = [F.expr(f"cast(size(filter(spans, s -> s.by_pattern AND s.kind = '{kind}')) AS bigint)").alias(f"n_{kind}") for kind in KINDS]
+    found = find_personal_data(read(spark, source_dir, "documents"))
+    return found.select("doc_id", *counts, F.sha2(listed(sure).cast("binary"), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
