@@ -35,10 +35,10 @@ CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
 #: What may hold numbers that the patterns miss, and its groups.
-NUMBERS = re.compile(r"(?<![\w.])[+(]{0,2}[0-9]++(?:[\x20().+-]{1,3}[0-9]++)+(?!\w)|(?<![\w.])[0-9]{9,}+(?!\w)")
+NUMBERS = re.compile(r"[0-9]++(?:[\x20().+-]{1,3}[0-9]++)*+")
 NUMBER = re.compile(r"[+(]*[0-9]+")
 #: A spelled-out address: its at sign, and what may stand before and after it.
-SPELLED_AT = re.compile(r"\x20?[\[({]\x20?(?:at|AT|@)\x20?[\])}]\x20?|\x20@\x20")
+SPELLED_AT = re.compile(r"[\[({]\x20?(?:at|AT|@)\x20?[\])}]|(?<=\x20)@(?=\x20)")
 SPELLED_DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:(?:\.|\x20?[\[({]\x20?(?:dot|DOT|\.)\x20?[\])}]\x20?)[A-Za-z0-9-]+){1,5}")
 NAME = re.compile(r"[A-Za-z0-9-]+")
 
@@ -257,20 +257,30 @@ def _left_by_patterns(text: str, known: list[tuple[int, int, str]]) -> Iterator[
         return i < len(merged) and merged[i][0] < end
 
     for match in NUMBERS.finditer(text):
+        start, end = match.span()
+        if end - start < 7:
+            continue
+        while start and match.start() - start < 2 and text[start - 1] in "+(":
+            start -= 1
+        own = _groups(text, start, end)
+        if start and (text[start - 1].isalnum() or text[start - 1] in "_."):
+            own = own[1:]  # goes on a word
+        if text[end : end + 1].isalnum():
+            own = own[:-1]
         groups: list[tuple[int, int]] = []
-        for a, b in [*_groups(text, *match.span()), (-1, -1)]:
+        for a, b in [*own, (-1, -1)]:
             if a < 0 or taken(a, b):
-                if sum(b - a for a, b in groups) >= 7:
+                if groups:
                     yield groups
                 groups = []
             else:
                 groups.append((a, b))
     for at in SPELLED_AT.finditer(text):
-        domain = SPELLED_DOMAIN.match(text, at.end())
-        start = at.start()
+        domain = SPELLED_DOMAIN.match(text, at.end() + (text[at.end() : at.end() + 1] == " "))
+        start = name_end = at.start() - (text[at.start() - 1 : at.start()] == " ")
         while start and text[start - 1] in LOCAL:
             start -= 1
-        if domain and start < at.start() and not taken(start, domain.end()):
+        if domain and start < name_end and not taken(start, domain.end()):
             yield [(start, domain.end())]
 
 
