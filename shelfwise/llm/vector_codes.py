@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 #: Components become whole multiples of 1 / SCALE, rounded down.
 SCALE = 1024
 #: Split points of a tree node, and the most entries that are compared without a node of their own.
-SPLITS, LEAF = 8, 8
+SPLITS, LEAF = 8, 64
 #: More than square roots and sums of them are ever off, as a share of their value.
 SLACK = 1e-12
 
