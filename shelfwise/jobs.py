@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.config import as_date
 from shelfwise.plans import audit as audit_plans
-from shelfwise.plans import changes, checks
+from shelfwise.plans import changes, checks, proposals
 from shelfwise.plans import report as report_plans
 from shelfwise.plans import sheets
 from shelfwise.plans import stores as store_plans
@@ -350,6 +350,23 @@ def source_quality_counts(spark: SparkSession, source_dir: str, as_of: Day = Non
     return spark.read.parquet(history).where(F.col("run_date") == F.lit(day)).select("table_name", "check_name", "n")
 
 
+# --- what to do about offers, prices and taxes -----------------------------------
+
+def federal_tax_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return proposals.federal_tax_conflicts(_inventory(spark, source_dir), read_source(spark, source_dir, "item_tax_links"))
+
+
+def cheaper_offers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return proposals.cheaper_offers(_inventory(spark, source_dir))
+
+
+def price_change_file(spark: SparkSession, source_dir: str, as_of: Day = None) -> DataFrame:
+    """The Alberta records that change by vendor proposals due on ``as_of``, written as a table to load into the store system."""
+    cat, day = load_catalog(spark, source_dir), as_date(as_of)
+    report = report_plans.item_report(cat.inventory, cat.tax_links, cat.family_lines, day, with_item_key=True)
+    return _keep(spark, proposals.price_change_file(report, cat.price_sheet, day), "price_change_file", source_dir, as_of=day)
+
+
 # --- loading, publishing and the monthly run ----------------------------------
 
 def source_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -393,6 +410,24 @@ def monthly_report_publish(spark: SparkSession, source_dir: str, as_of: Day = No
     return publish_month(spark, _report(spark, source_dir, as_of), table, as_of)
 
 
+def report_all_months(spark: SparkSession, source_dir: str, first_month: Day = None, last_month: Day = None, as_of: Day = None) -> DataFrame:
+    """Every published month from ``first_month`` to ``last_month`` as one table, to follow items from month to month.
+
+    The month of ``as_of`` shows the inventory, the next one the inventory after its changes.  The first
+    is then published anew, as after a correction, which leaves each of its rows once.
+    """
+    from shelfwise.plans.publish import publish_month, read_months
+
+    cat = load_catalog(spark, source_dir)
+    table = job_location(spark, "report_all_months", source=source_dir)
+    changed = stage(changes.apply_changes(cat.inventory, _changes(spark, source_dir)), "inventory")
+    day = as_date(as_of)
+    next_month = (day.replace(day=1) + dt.timedelta(days=32)).replace(day=1)
+    for inventory, month in ((cat.inventory, day), (changed, next_month), (cat.inventory, day)):
+        publish_month(spark, report_plans.item_report(inventory, cat.tax_links, cat.family_lines, month), table, month)
+    return read_months(spark, table, first_month, last_month).select("report_year", "report_month", *report_plans.report_columns())
+
+
 def monthly_run(spark: SparkSession, source_dir: str, as_of: Day = None) -> DataFrame:
     """The monthly run: publish the report month, export it, quarantine invalid sheet lines, audit the valid ones, summarise.
 
@@ -451,8 +486,15 @@ def inventory_change_apply(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def offer_history(spark: SparkSession, source_dir: str, opened_at: dt.datetime = changes.OPENED_AT) -> DataFrame:
-    """Which offer applied to an item in a store from when to when, written as a table."""
-    events = changes.add_changes(changes.opening_offers(_inventory(spark, source_dir), opened_at), _changes(spark, source_dir), opened_at)
+    """Which offer applied to an item in a store from when to when, written as a table.
+
+    The first run opens the history with the inventory's offers.  Each run adds the changes that it finds to
+    those of earlier runs, which needn't be delivered again.
+    """
+    table = job_location(spark, "offer_events", source=source_dir, opened_at=opened_at)
+    known = latest_table(spark, table)
+    events = changes.opening_offers(_inventory(spark, source_dir), opened_at) if known is None else known
+    events = spark.read.parquet(publish_version(changes.add_changes(events, _changes(spark, source_dir), opened_at), table))
     return _keep(spark, changes.offer_versions(events), "offer_history", source_dir, opened_at=opened_at)
 
 

@@ -136,12 +136,14 @@ def item_report(
     family_lines: DataFrame,
     as_of: dt.date | str | None = None,
     stores: Sequence[Store] = REPORTED_STORES,
+    with_item_key: bool = False,
 ) -> DataFrame:
     """The monthly item report: one row per scan code, one column block per store.
 
     ``as_of`` is the run date; an item is a zero mover unless it sold after
     the same day a year earlier.  Missing text shows as ''; numbers and dates
     stay NULL.  Rows are unordered; ``report_order`` sorts them for display.
+    ``with_item_key`` adds the key of the item that each row shows.
     """
     cutoff = cutoff_date(as_date(as_of))
     winners = latest_per_scan_code(inventory).drop("n_rows")
@@ -158,7 +160,7 @@ def item_report(
         zero_mover("last_sold", cutoff).alias("zero_mover"),
     ]
     blocks = [c for s in stores for c in _store_block(s)]
-    return joined.select(*shared, *blocks)
+    return joined.select(*shared, *blocks, *(ITEM_KEY if with_item_key else ()))
 
 
 def report_order(report: DataFrame) -> DataFrame:

@@ -40,11 +40,16 @@ def stage(df: DataFrame, name: str = "table") -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _files(spark: SparkSession, path: str):
+    """Hadoop's paths and the file system that holds ``path``."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    return hadoop, hadoop.Path(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+
 def _versions(spark: SparkSession, path: str) -> dict[int, bool]:
     """The numbers of a table's versions, and whether each is complete."""
-    hadoop = spark._jvm.org.apache.hadoop.fs
+    hadoop, fs = _files(spark, path)
     folder = hadoop.Path(path)
-    fs = folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
     if not fs.exists(folder):
         return {}
     found = [s.getPath() for s in fs.listStatus(folder) if s.getPath().getName().startswith("version=")]
@@ -78,3 +83,40 @@ def publish_version(df: DataFrame, path: str) -> str:
     folder = f"{path}/version={max(_versions(df.sparkSession, path), default=0) + 1}"
     df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
     return folder
+
+
+#: Folders inside a partitioned table that readers skip: partitions being written, and those that were replaced.
+INCOMING, REPLACED = "_incoming", "_replaced"
+
+
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    hadoop, fs = _files(spark, source)
+    fs.mkdirs(hadoop.Path(target).getParent())
+    if fs.exists(hadoop.Path(target)) or not fs.rename(hadoop.Path(source), hadoop.Path(target)):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def replace_partition(df: DataFrame, table: str, partition: str) -> None:
+    """Make ``df`` the rows of one partition, such as ``year=2025/month=11``, of the table at ``table``.
+
+    The rows are first written in full where readers don't look.  Then the partition's old folder
+    is moved out of sight and the new one into its place, so a run that stops while it writes
+    changes nothing.  ``finish_replacing`` completes one that stops between the two moves.  Replaced folders are
+    kept under ``_replaced`` until the table's owner removes them.
+    """
+    spark, run = df.sparkSession, uuid.uuid4().hex
+    finish_replacing(spark, table, depth=partition.count("/") + 1)
+    df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(f"{table}/{INCOMING}/{run}/{partition}")
+    hadoop, fs = _files(spark, table)
+    if fs.exists(hadoop.Path(f"{table}/{partition}")):
+        _move(spark, f"{table}/{partition}", f"{table}/{REPLACED}/{run}/{partition}")
+    _move(spark, f"{table}/{INCOMING}/{run}/{partition}", f"{table}/{partition}")
+
+
+def finish_replacing(spark: SparkSession, table: str, depth: int) -> None:
+    """Put in place what a stopped run had written in full and made room for; ``depth`` is the number of partition columns."""
+    hadoop, fs = _files(spark, table)
+    for found in fs.globStatus(hadoop.Path(f"{table}/{INCOMING}/*" + "/*" * depth)) or []:
+        run, partition = str(found.getPath()).split(f"/{INCOMING}/", 1)[1].split("/", 1)
+        if fs.exists(hadoop.Path(f"{table}/{REPLACED}/{run}/{partition}")) and not fs.exists(hadoop.Path(f"{table}/{partition}")):
+            _move(spark, f"{table}/{INCOMING}/{run}/{partition}", f"{table}/{partition}")
