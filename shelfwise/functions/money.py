@@ -26,6 +26,6 @@ def proposed_retail(new: Column | str, current: Column | str) -> Column:
 
 
 def format_percent(x: Column | str) -> Column:
-    """A ratio shown as a percentage with two decimals ('40.00%')."""
-    v = F.round(_col(x) * 100, 2).cast("decimal(38,2)")
+    """A ratio shown as a percentage with two decimals ('40.00%'), halves rounded away from zero."""
+    v = (F.round(_col(x), 4).cast("decimal(30,4)") * 100).cast("decimal(38,2)")
     return F.concat(v.cast("string"), F.lit("%"))

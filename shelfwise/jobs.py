@@ -140,6 +140,29 @@ def report_csv_export(spark: SparkSession, source_dir: str, as_of: Day = None) -
     return spark.read.options(**CSV_OPTIONS).csv(path)
 
 
+def store_report_csv_export(spark: SparkSession, source_dir: str, as_of: Day = None) -> DataFrame:
+    """Export the month's report and the audit of its valid vendor lines as CSV files, and return their records as read back."""
+    from pyspark.sql import functions as F
+
+    from shelfwise.plans.publish import export_file, read_records
+
+    day = as_date(as_of)
+    root = job_location(spark, "store_report_csv_export", source=source_dir, as_of=day)
+    report = stage(_report(spark, source_dir, day), "report")
+    lines = audit_plans.current_lines(_sheet(spark, source_dir)).where(sheets.validation_reason().isNull())
+    shown = report_plans.present(report, extra=("sub_dept", "scan_code"))
+    audit = audit_plans.present_audit(audit_plans.price_audit(report, lines), extra=("sheet_id", "line_no"))
+    files = {
+        "report": (shown, report_plans.export_headers(), ["sub_dept", "scan_code"]),
+        "audit": (audit, audit.columns[:-2], ["sheet_id", "line_no"]),
+    }
+    parts = []
+    for name, (df, headers, order) in files.items():
+        path = export_file(df, headers, order, f"{root}/{name}")
+        parts.append(read_records(spark, path, len(headers)).select(F.lit(name).alias("file"), "record_no", "fields"))
+    return parts[0].unionByName(parts[1])
+
+
 def report_display(spark: SparkSession, source_dir: str, as_of: Day = None) -> DataFrame:
     """The report as people read it: sorted by sub-department, display headers, formatted UPCs and margins."""
     return report_plans.present(report_plans.report_order(_report(spark, source_dir, as_of)))
@@ -534,6 +557,16 @@ def sheet_arrivals_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def live_item_report(spark: SparkSession, source_dir: str, as_of: Day = "2025-12-01") -> DataFrame:
+    """The item report, kept up to date by a streaming job over the changes to the inventory."""
+    from shelfwise.streaming import jobs as streams
+
+    cat, day = load_catalog(spark, source_dir), as_date(as_of)
+    return streams.live_item_report(
+        spark, stream_path(source_dir, "inventory_changes"), cat.inventory, cat.tax_links, cat.family_lines, day, _stream_root(spark, "live_item_report", source_dir, as_of=day)
+    )
+
+
 def price_sheet_stream_audit(spark: SparkSession, source_dir: str, as_of: Day = None) -> DataFrame:
     """Current audited row per sheet line, maintained by a streaming job over the sheet lines.
 

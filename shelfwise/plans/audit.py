@@ -8,6 +8,8 @@ to one row per lookup key, not a search per column.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,6 +46,7 @@ AUDIT_COLUMNS = [
 
 # Headers of the audit file that buyers open, in file order.
 AUDIT_HEADERS = {
+    "vendor": "Vendor",
     "upc": "UPC/PLU#",
     "brand": "Brand",
     "description": "Description",
@@ -151,10 +154,10 @@ def audit_with_lookup(lookup: DataFrame, sheet: DataFrame, blank_cost: str = "nu
     return out.select(*AUDIT_COLUMNS)
 
 
-def present_audit(audit: DataFrame) -> DataFrame:
-    """The audit as buyers read it: display headers, margins as percentages."""
+def present_audit(audit: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """The audit as buyers read it: display headers, margins as percentages, then the columns named in ``extra``."""
     shown = {"curr_gm": format_percent("curr_gm"), "new_gm": format_percent("new_gm")}
-    return audit.select(*[shown.get(c, F.col(c)).alias(header) for c, header in AUDIT_HEADERS.items()])
+    return audit.select(*[shown.get(c, F.col(c)).alias(header) for c, header in AUDIT_HEADERS.items()], *extra)
 
 
 def current_price_audit(report: DataFrame, sheet: DataFrame, store: str = "ab") -> DataFrame:

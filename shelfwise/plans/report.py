@@ -168,11 +168,12 @@ def report_order(report: DataFrame) -> DataFrame:
     return report.orderBy(F.col("sub_dept").asc_nulls_first(), F.col("scan_code").asc_nulls_first())
 
 
-def present(report: DataFrame, stores: Sequence[Store] = REPORTED_STORES) -> DataFrame:
+def present(report: DataFrame, stores: Sequence[Store] = REPORTED_STORES, extra: Sequence[str] = ()) -> DataFrame:
     """The report as people read it: display headers, store blocks prefixed by
     the store label ('Alberta Cost'), UPCs grouped 1-5-5-1 and margins as percentages.
 
-    Apply after ``report_order``; the ordering column is dropped here.
+    Apply after ``report_order``; the ordering column is dropped here.  Columns
+    named in ``extra`` follow as they are.
     """
     cols = [format_upc("upc").alias(SHARED_HEADERS["upc"])]
     cols += [F.col(c).alias(h) for c, h in SHARED_HEADERS.items() if c != "upc"]
@@ -182,7 +183,13 @@ def present(report: DataFrame, stores: Sequence[Store] = REPORTED_STORES) -> Dat
             if c == "margin":
                 col = format_percent(col)
             cols.append(col.alias(f"{s.label} {BLOCK_HEADERS[c]}"))
-    return report.select(*cols)
+    return report.select(*cols, *extra)
+
+
+def export_headers(stores: Sequence[Store] = REPORTED_STORES) -> list[str]:
+    """Headers of the report file that stores open; only the first store's order codes are named in full."""
+    short = BLOCK_HEADERS | {"order_code": "Code"}
+    return [*SHARED_HEADERS.values(), *[f"{s.label} {(short if i else BLOCK_HEADERS)[c]}" for i, s in enumerate(stores) for c in STORE_BLOCK]]
 
 
 def store_extract(

@@ -9,7 +9,7 @@ calling it again later processes only the files that arrived since.
 
 from __future__ import annotations
 
-
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,8 +22,11 @@ from shelfwise.functions.tax import tax_status
 from shelfwise.operators.choose import latest_first
 from shelfwise.operators.offers import ITEM_KEY
 from shelfwise.plans.audit import CURRENT_AUDIT_COLUMNS, SHEET_LINE_KEY, audit_with_lookup, report_lookup
-from shelfwise.schemas import INVENTORY_MASTER, ITEM_TAX_LINKS, PRICE_SHEET_LINES
-from shelfwise.streaming.changelog import changelog_writer, merge_changelog, run_to_completion
+from shelfwise.plans.changes import apply_changes
+from shelfwise.plans.report import item_report, report_columns
+from shelfwise.schemas import INVENTORY_CHANGES, INVENTORY_MASTER, ITEM_TAX_LINKS, PRICE_SHEET_LINES
+from shelfwise.sources.tables import latest_table, stage
+from shelfwise.streaming.changelog import BATCH, changelog_writer, merge_changelog, run_to_completion
 
 
 def _stream(spark: SparkSession, source: str, schema, files_per_batch: int | None) -> DataFrame:
@@ -115,3 +118,46 @@ def price_sheet_stream_audit(
 
     run_to_completion(current, f"{root}/checkpoint", changelog_writer(f"{root}/changelog", audit))
     return merge_changelog(spark, root, SHEET_LINE_KEY).select(*CURRENT_AUDIT_COLUMNS)
+
+
+def live_item_report(
+    spark: SparkSession,
+    source: str,
+    inventory: DataFrame,
+    tax_links: DataFrame,
+    family_lines: DataFrame,
+    as_of: dt.date,
+    root: str,
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """The item report over ``inventory`` and all changes that have arrived, in whatever order.
+
+    Every micro-batch is kept, and the inventory is always the opening one with the last change of each item and
+    store applied, so late and repeated changes do no harm.  A batch can alter only the rows of scan codes that its items
+    have or had; these rows are built anew from all items that share the codes.  A code that no item has any more is
+    noted as no longer shown.
+    """
+
+    def rebuild(batch: DataFrame, batch_id: int) -> DataFrame:
+        session = batch.sparkSession
+        batch.write.mode("overwrite").parquet(f"{root}/changes/{BATCH}={batch_id}")
+        arrived = session.read.parquet(f"{root}/changes").where(F.col(BATCH) <= batch_id)
+        now = stage(apply_changes(inventory, arrived), "inventory")
+        items = stage(batch.select(*ITEM_KEY).distinct(), "changed-items")
+        had = inventory.select(*ITEM_KEY, "inv_scancode").unionByName(arrived.select(*ITEM_KEY, "inv_scancode"))
+        had = had.unionByName(now.select(*ITEM_KEY, "inv_scancode")).join(items, ITEM_KEY, "left_semi")
+        codes = stage(had.select(blank("inv_scancode").alias("scan_code")).distinct(), "changed-codes")
+        sharing = now.join(codes, blank("inv_scancode") == F.col("scan_code"), "left_semi").select(*ITEM_KEY).distinct()
+        rows = now.join(stage(sharing, "items-with-codes"), ITEM_KEY, "left_semi")
+        report = item_report(rows, tax_links, family_lines, as_of).withColumn("shown", F.lit(True))
+        return codes.join(report, "scan_code", "left")
+
+    if latest_table(spark, f"{root}/current") is None:
+        opening = item_report(inventory, tax_links, family_lines, as_of).withColumn("shown", F.lit(True))
+        opening.write.mode("overwrite").parquet(f"{root}/changelog/{BATCH}=-1")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rebuild(batch, batch_id).write.mode("overwrite").parquet(f"{root}/changelog/{BATCH}={batch_id}")
+
+    run_to_completion(_stream(spark, source, INVENTORY_CHANGES, files_per_batch), f"{root}/checkpoint", write, output_mode="append")
+    return merge_changelog(spark, root, ["scan_code"]).where("shown").select(*report_columns())

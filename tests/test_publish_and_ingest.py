@@ -58,7 +58,7 @@ def test_monthly_run_audits_and_exports_valid_current_lines(spark, data_dir):
     files = job_location(spark, "monthly_run", source=source) + "/exports/2025-11/audit"
     exported = spark.read.options(**CSV_OPTIONS).csv(files)
     assert exported.count() == row.audit_lines
-    assert exported.columns == list(AUDIT_HEADERS.values()) and len(exported.columns) == 25
+    assert exported.columns == list(AUDIT_HEADERS.values()) and len(exported.columns) == 26
     assert jobs.monthly_run(spark, source).first() == row
 
 

@@ -1,11 +1,13 @@
 """Streaming jobs fed in several files and restarted part way equal the batch results."""
 
+import datetime as dt
 import tempfile
 
 import pytest
 
 from shelfwise import jobs
 from shelfwise.plans.audit import CURRENT_AUDIT_COLUMNS, current_lines, current_price_audit
+from shelfwise.plans.changes import apply_changes
 from shelfwise.plans.report import item_report, latest_per_scan_code
 from shelfwise.plans.stores import store_tax_status
 from shelfwise.sources.catalog import load_catalog
@@ -83,3 +85,23 @@ def test_streams_read_a_source_of_one_file_or_of_many(spark, catalog, data_dir):
         got = jobs.inventory_stream_latest(spark, folder)
         assert spark_rows(got) == spark_rows(latest_per_scan_code(catalog.inventory).select(*got.columns))
     assert spark_rows(jobs.store_tax_stream_status(spark, many)) == spark_rows(store_tax_status(catalog.inventory, catalog.tax_links))
+
+
+def test_live_item_report_equals_the_report_built_afterwards(spark, data_dir, tmp_path):
+    source, day = load_catalog(spark, f"{data_dir}/odd"), dt.date(2025, 12, 1)
+    changes = spark.read.parquet(f"{data_dir}/odd/inventory_changes.parquet")
+    fixed = (source.inventory, source.tax_links, source.family_lines, day, f"{tmp_path}/live", 1)
+
+    def live():
+        return spark_rows(streams.live_item_report(spark, f"{tmp_path}/changes", *fixed))
+
+    def built(arrived):
+        return spark_rows(item_report(apply_changes(source.inventory, arrived), source.tax_links, source.family_lines, day))
+
+    # The later changes first; the second delivery repeats some of the first.
+    late = changes.where("chg_at >= '2025-11-20'")
+    _feed(late, f"{tmp_path}/changes", 2)
+    assert live() == built(late)
+    changes.where("chg_at < '2025-11-25'").coalesce(1).write.mode("append").parquet(f"{tmp_path}/changes")
+    assert live() == built(changes)
+    assert live() == built(changes)
