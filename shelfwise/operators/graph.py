@@ -23,7 +23,9 @@ from shelfwise.sources.tables import stage
 
 
 def _ranked(node: str, turn: int) -> Column:
-    return F.struct(F.xxhash64(F.lit(turn), F.col(node)).alias("rank"), F.col(node).alias("node"))
+    """What nodes are picked by: first by their keys, which shrinks a star around its smallest node to a point, then by hash."""
+    rank = F.xxhash64(F.lit(turn), F.col(node)) if turn else F.lit(0).cast("bigint")
+    return F.struct(rank.alias("rank"), F.col(node).alias("node"))
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
