@@ -3,8 +3,8 @@
 Within a text, the rules look at its length and at words in repeated passages.
 Across documents, every line is hashed and the distinct documents of its host
 that hold it are counted.  A line that a stated number of them hold beside
-content of their own is boilerplate and doesn't count as content; a document
-with too little content left is depleted and rejected.
+content of their own is boilerplate and is taken out; a document with too little
+content left is depleted and rejected.
 
 All work is done by Spark's own functions.  Lines shuffle as 8-byte hashes, once
 to be counted and once more, only those in common, to be charged to documents.
@@ -67,12 +67,20 @@ def _repeat_words(windows: Column) -> Column:
     return F.when(F.size(F.array_distinct(windows)) < F.size(windows), count).otherwise(0)
 
 
+def _host(host_col: str) -> Column:
+    return F.coalesce(F.col(host_col).cast("string"), F.lit(""))
+
+
+def _line_hash(line: Column) -> Column:
+    return F.xxhash64(F.lower(F.btrim(line, F.lit(SPACE))))
+
+
 def text_counts(documents: DataFrame, id_col: str, text_col: str, host_col: str) -> DataFrame:
     """One row per document: the counts within its text, a hash of the text, and a hash and length for each line."""
     text = F.coalesce(text_col, F.lit(""))
     lines = F.split("text", "\n")
     return (
-        documents.select(F.col(id_col).alias("id"), F.coalesce(F.col(host_col).cast("string"), F.lit("")).alias("host"), text.alias("text"))
+        documents.select(F.col(id_col).alias("id"), _host(host_col).alias("host"), text.alias("text"))
         .withColumn("words", words(F.col("text")))
         .withColumn("full_lines", F.filter(lines, lambda l: l.rlike(WORD)))
         .withColumn("hashes", F.transform("words", lambda w: F.xxhash64(w)))
@@ -86,7 +94,7 @@ def text_counts(documents: DataFrame, id_col: str, text_col: str, host_col: str)
             F.regexp_count("text", F.lit("[#*$%&|<>]")).cast("bigint").alias("n_symbols"),
             (F.size("full_lines") - F.size(F.array_distinct("full_lines"))).cast("bigint").alias("n_dup_lines"),
             _repeat_words(F.col("windows")).cast("bigint").alias("n_repeat_words"),
-            F.transform("full_lines", lambda l: F.struct(F.xxhash64(F.lower(F.btrim(l, F.lit(SPACE)))).alias("hash"), F.length(l).alias("chars"))).alias("lines"),
+            F.transform("full_lines", lambda l: F.struct(_line_hash(l).alias("hash"), F.length(l).alias("chars"))).alias("lines"),
         )
     )
 
@@ -97,8 +105,8 @@ def _mostly_made_of(lines: DataFrame, limits: Limits) -> DataFrame:
     return shared.where(F.col("all_chars") - F.col("shared_chars") < limits.content_left * F.col("all_chars")).select("host", "text_hash")
 
 
-def depleted_texts(texts: DataFrame, limits: Limits) -> DataFrame:
-    """(host, text_hash) of the distinct texts that have too little content outside boilerplate lines.
+def boilerplate_lines(texts: DataFrame, limits: Limits) -> DataFrame:
+    """(host, text_hash, all_chars, hash, chars) of the boilerplate lines of each distinct text.
 
     Near copies share all their lines, but no text with other content holds them.  So
     texts that are mostly made of shared lines don't count when it is settled which of
@@ -113,22 +121,17 @@ def depleted_texts(texts: DataFrame, limits: Limits) -> DataFrame:
     suspects = stage(_mostly_made_of(lines, limits), "suspects")
     others = lines.join(suspects, ["host", "text_hash"], "left_anti").select(*line, "text_hash").distinct()
     boilerplate = stage(others.groupBy(line).agg(F.count(F.lit(1)).alias("documents")).where(enough).select(line), "boilerplate")
-    return _mostly_made_of(lines.join(suspects, ["host", "text_hash"], "left_semi").join(boilerplate, line), limits)
+    return stage(lines.join(boilerplate, line).select(*lines.columns), "boilerplate-lines")
 
 
-def judge_documents(documents: DataFrame, limits: Limits = Limits(), id_col: str = "doc_id", text_col: str = "text", host_col: str = "source") -> DataFrame:
-    """One row per document: its counts, whether they fail (``base_failed``), and whether the document is kept.
-
-    Documents with equal texts on one host count as one document when lines are
-    counted, so copies don't turn their own lines into boilerplate; repeated rows
-    are copies too, and each gets its row.  NULL and empty texts have no words and
-    fail.  A NULL host is a host of its own.  Other columns are not read.
-    """
+def _judge(documents: DataFrame, limits: Limits, id_col: str, text_col: str, host_col: str) -> tuple[DataFrame, DataFrame]:
+    """The verdict on each document, and the boilerplate lines of each distinct text."""
     counts = stage(text_counts(documents, id_col, text_col, host_col), "text-counts")
     texts = stage(counts.groupBy("host", "text_hash").agg(F.first("lines").alias("lines")), "texts")
-    depleted = depleted_texts(texts, limits).withColumn("depleted", F.lit(True))
+    boilerplate = boilerplate_lines(texts, limits)
+    depleted = _mostly_made_of(boilerplate, limits).withColumn("depleted", F.lit(True))
     failed = (F.col("n_words") < limits.min_words) | (100 * F.col("n_repeat_words") > limits.max_repeat_percent * F.col("n_words"))
-    return (
+    verdicts = (
         counts.drop("lines")
         .join(stage(depleted, "depleted"), ["host", "text_hash"], "left")
         .select(
@@ -136,9 +139,30 @@ def judge_documents(documents: DataFrame, limits: Limits = Limits(), id_col: str
             failed.alias("base_failed"), (~failed & F.col("depleted").isNull()).alias("kept"),
         )
     )
+    return verdicts, boilerplate
+
+
+def judge_documents(documents: DataFrame, limits: Limits = Limits(), id_col: str = "doc_id", text_col: str = "text", host_col: str = "source") -> DataFrame:
+    """One row per document: its counts, whether they fail (``base_failed``), and whether the document is kept.
+
+    Documents with equal texts on one host count as one document when lines are
+    counted, so copies don't turn their own lines into boilerplate; repeated rows
+    are copies too, and each gets its row.  NULL and empty texts have no words and
+    fail.  A NULL host is a host of its own.  Other columns are not read.
+    """
+    return _judge(documents, limits, id_col, text_col, host_col)[0]
 
 
 def keep_good_documents(documents: DataFrame, limits: Limits = Limits(), id_col: str = "doc_id", text_col: str = "text", host_col: str = "source") -> DataFrame:
-    """The rows of ``documents`` that the rules keep, unchanged.  Rows that share an id go if one of them fails."""
-    rejected = judge_documents(documents, limits, id_col, text_col, host_col).where("NOT kept").select(id_col)
-    return documents.join(stage(rejected, "rejected"), id_col, "left_anti")
+    """The rows of ``documents`` that the rules keep, their texts without boilerplate lines.
+
+    Rows that share an id go if one of them fails.  Texts without such lines stay as they are.
+    """
+    verdicts, boilerplate = _judge(documents, limits, id_col, text_col, host_col)
+    kept = documents.join(stage(verdicts.where("NOT kept").select(id_col), "rejected"), id_col, "left_anti")
+    by_text = stage(boilerplate.groupBy("host", "text_hash").agg(F.collect_set("hash").alias("gone")), "lines-to-remove")
+    by_text = by_text.withColumnsRenamed({c: f"_{c}" for c in by_text.columns})
+    same = (_host(host_col) == F.col("_host")) & (F.xxhash64(F.coalesce(text_col, F.lit(""))) == F.col("_text_hash"))
+    left = F.array_join(F.filter(F.split(text_col, "\n"), lambda l: ~F.array_contains("_gone", _line_hash(l))), "\n")
+    cleaned = F.when(F.col("_gone").isNull(), F.col(text_col)).otherwise(left)
+    return kept.join(by_text, same, "left").withColumn(text_col, cleaned).select(*documents.columns)

@@ -1,7 +1,7 @@
 """Remove lines that many documents share, by probing an index of line counts.
 
 Lines are compared by a 64-bit hash of their text with outer white space removed
-and A-Z lower-cased.  Every line that stands in two or more documents goes into an
+and A-Z lower-cased.  Every line that stands in enough documents to go is put into an
 index that is cut into shards of bounded size.  A shard holds a minimal perfect
 hash of its lines (a few bits for each) and, in its order, two compact arrays: the
 lines' fingerprints and the number of documents that hold them.  The index is
@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import math
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -126,70 +126,88 @@ def documents_with(index: str, shards: int, hashes: np.ndarray) -> np.ndarray:
     return found[back]
 
 
-def index_lines(documents: DataFrame, text_col: str = "text", min_chars: int = 1) -> tuple[str, int]:
-    """Write the index of all lines that stand in two or more documents; returns its folder and number of shards."""
+def _lines_of(texts: pa.Array, min_chars: int) -> tuple[list[list[bytes]], np.ndarray]:
+    """The lines of each text, and the hashes of all of them in turn."""
+    lines = [(t.as_py() or b"").split(b"\n") for t in texts]
+    return lines, line_hashes([x for own in lines for x in own], min_chars)
+
+
+def _write_index(texts: DataFrame, min_chars: int, min_documents: int, made_of: Callable[[list[list[bytes]], np.ndarray], list[bool]] | None = None) -> tuple[str, int]:
+    """Index the lines that ``min_documents`` or more texts hold; texts for which ``made_of`` is true don't count."""
 
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for text in batch.column(0):
-                own = np.unique(line_hashes((text.as_py() or b"").split(b"\n"), min_chars))
+            lines, found = _lines_of(batch.column(0), min_chars)
+            left_out = made_of(lines, found) if made_of else [False] * len(lines)
+            for own, out in zip(np.split(found, np.cumsum([len(x) for x in lines])[:-1]), left_out, strict=True):
+                own = np.unique(own[:0] if out else own)
                 yield pa.RecordBatch.from_arrays([pa.array(own[own != 0].view(np.int64))], names=["hash"])
 
-    counted = documents.select(F.col(text_col).cast("binary")).mapInArrow(hashes, "hash bigint").groupBy("hash").agg(F.count(F.lit(1)).alias("documents"))
-    counted = stage(counted.where("documents > 1"), "line-counts")
+    counted = texts.mapInArrow(hashes, "hash bigint").groupBy("hash").agg(F.count(F.lit(1)).alias("documents"))
+    counted = stage(counted.where(F.col("documents") >= min_documents), "line-counts")
     shards = max(1, math.ceil(counted.count() / SHARD_LINES))
     packed = counted.withColumn("shard", F.shiftrightunsigned("hash", SHARD_SHIFT) % shards).groupBy("shard").applyInPandas(_pack_shard, "shard bigint, sizes array<bigint>, words binary, fingerprints binary, counts binary")
-    return write_table(packed, f"{shared_folder(documents.sparkSession)}/line-index-{uuid.uuid4().hex}", partition_by=["shard"]), shards
+    return write_table(packed, f"{shared_folder(texts.sparkSession)}/line-index-{uuid.uuid4().hex}", partition_by=["shard"]), shards
+
+
+def index_lines(documents: DataFrame, text_col: str = "text", min_chars: int = 1, min_documents: int = 2, own_share: float = 0.0) -> tuple[str, int]:
+    """Write the index of all lines that stand in ``min_documents`` or more documents; returns its folder and number of shards.
+
+    With an ``own_share``, documents that have less than that share of their text to themselves
+    don't count: a first index tells which these are, and the rest make the final one.
+    """
+    texts = documents.select(F.col(text_col).cast("binary"))
+    index, shards = _write_index(texts, min_chars, min_documents)
+    if not own_share:
+        return index, shards
+
+    def made_of_shared_lines(lines: list[list[bytes]], hashes: np.ndarray) -> list[bool]:
+        sizes = np.array([len(x) for own in lines for x in own])
+        own_sizes = np.where(documents_with(index, shards, hashes) >= min_documents, 0, sizes)
+        starts = np.concatenate(([0], np.cumsum([len(x) for x in lines])[:-1]))
+        return (np.add.reduceat(own_sizes, starts) < own_share * np.add.reduceat(sizes, starts)).tolist()
+
+    return _write_index(texts, min_chars, min_documents, made_of_shared_lines)
 
 
 def remove_shared_lines(
     documents: DataFrame,
     min_documents: int = 10,
     min_chars: int = 1,
-    least_left: float = 0.0,
-    copies: DataFrame | None = None,
+    own_share: float = 0.0,
     carry: Sequence[str] = (),
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
     """(id, text, n_lines, n_dropped) for every row: the text without lines that ``min_documents`` or more documents hold.
 
-    A text of which less than the share ``least_left`` would stay is left whole: it is a
-    copy of other documents, not a text with shared lines in it.  Where ``copies`` gives
-    the distinct ids of the documents that have copies, only their texts are left whole.
+    Copies share all their lines with each other.  So that they don't lose all of
+    them, documents that have less than ``own_share`` of their text to themselves can be
+    left out when lines are counted.  What the others share still goes from every document.
 
     Lines end at ``\\n``; the ones that stay are joined by it again.  A NULL or
     empty text is one empty line and stays empty.  Each row counts as a document,
     repeated rows too.  A line goes from every document, wherever it stands.
     Columns named in ``carry`` are returned after these; others are not read.
     """
-    if min_documents < 2:
-        raise ValueError("min_documents must be 2 or more: the index holds lines of at least two documents")
-    index, shards = index_lines(documents, text_col, min_chars)
+    index, shards = index_lines(documents, text_col, min_chars, min_documents, own_share)
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lines = [(t.as_py() or b"").split(b"\n") for t in batch.column(1)]
-            hashes = line_hashes([x for own in lines for x in own], min_chars)
+            lines, hashes = _lines_of(batch.column(1), min_chars)
             shared = ((documents_with(index, shards, hashes) >= min_documents) & (hashes != 0)).tolist()
             texts, dropped, at = [], [], 0
-            for own, copied in zip(lines, batch.column(2).to_pylist(), strict=True):
+            for own in lines:
                 flags = shared[at : at + len(own)]
                 at += len(own)
-                left = b"\n".join(x for x, gone in zip(own, flags, strict=True) if not gone)
-                if copied and len(left) < least_left * (sum(map(len, own)) + len(own) - 1):
-                    left, flags = b"\n".join(own), []
-                texts.append(left)
+                texts.append(b"\n".join(x for x, gone in zip(own, flags, strict=True) if not gone))
                 dropped.append(sum(flags))
             counts = [pa.array([len(x) for x in lines], pa.int64()), pa.array(dropped, pa.int64())]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.binary()), *counts, *batch.columns[3:]], names=names)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.binary()), *counts, *batch.columns[2:]], names=names)
 
     carried = [F.col(c).alias(f"carried_{i}") for i, c in enumerate(carry)]
-    rows = documents.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"), F.lit(True).alias("copied"), *carried)
-    if copies is not None:
-        known = copies.select(F.col(id_col).alias("copy_id"), F.lit(True).alias("known"))
-        rows = rows.join(known, F.col("id").eqNullSafe(F.col("copy_id")), "left").withColumn("copied", F.col("known").isNotNull()).drop("copy_id", "known")
-    types = {f.name: f.dataType.simpleString() for f in rows.schema if f.name != "copied"}
+    rows = documents.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"), *carried)
+    types = {f.name: f.dataType.simpleString() for f in rows.schema}
     types = {"id": types.pop("id"), "text": types.pop("text"), "n_lines": "bigint", "n_dropped": "bigint", **types}
     names = list(types)
     cleaned = rows.mapInArrow(clean, ", ".join(f"{n} {t}" for n, t in types.items()))

@@ -182,13 +182,6 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 4, max_bits: int
     )
 
 
-def ids_with_copies(documents: DataFrame, shingle_words: int = 4, max_bits: int = 4, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The distinct ids of the rows that have a near copy; repeated rows are copies of each other."""
-    rows = near_duplicates(documents, shingle_words, max_bits, id_col, text_col).groupBy(id_col, "component_id").agg(F.count(F.lit(1)).alias("rows"))
-    linked = rows.where((F.col("rows") > 1) | ~F.col(id_col).eqNullSafe(F.col("component_id")))
-    return linked.select(F.explode(F.array(id_col, "component_id")).alias(id_col)).distinct()
-
-
 def keep_one_of_each(documents: DataFrame, shingle_words: int = 4, max_bits: int = 4, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``documents`` without near copies: of each group, the document with the smallest id stays.
 

@@ -46,7 +46,11 @@ def test_depleted_documents_go_by_host(hosts):
     limits = Limits(min_words=0, max_repeat_percent=100, host_documents=3)
     kept = {r.doc_id: r.kept for r in judge_documents(hosts, limits).collect()}
     assert [k for k, v in kept.items() if not v] == [30]
-    assert sorted(r.doc_id for r in keep_good_documents(hosts, limits).collect()) == [*range(8), 20, 31, 31, 32]
+    texts = {r.doc_id: r.text for r in hosts.collect()}
+    cleaned = {i: t.removeprefix("Shared  Line\n") for i, t in texts.items() if i != 30}
+    good = keep_good_documents(hosts, limits)
+    assert good.columns == hosts.columns and {r.doc_id: r.text for r in good.collect()} == cleaned
+    assert sorted(r.doc_id for r in good.collect()) == [*range(8), 20, 31, 31, 32]
 
 
 def test_boilerplate_counts_alike_on_hosts_of_any_size(spark):

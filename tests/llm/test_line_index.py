@@ -45,8 +45,10 @@ def test_repeated_rows_and_empty_table(spark):
     assert line_index.remove_shared_lines(docs.limit(0), 3).count() == 0
 
 
-def test_copies_stay_whole_and_columns_are_carried(spark):
-    rows = [(i, "one line that is copied\nanother", "en") for i in range(5)] + [(9, "another\nsomething of its own", None)]
+def test_copies_lose_only_what_other_documents_share(spark):
+    menu = "home, news"
+    rows = [(i, f"{menu}\none line that is copied\nanother", "en") for i in range(5)] + [(10 + i, f"another\n{menu}\nsomething of its own, {i}", None) for i in range(3)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
-    got = line_index.remove_shared_lines(docs, 3, least_left=0.5, carry=["lang"]).collect()
-    assert sorted(((r.text, r.n_dropped, r.lang) for r in got), key=str) == sorted([(t, 0, "en") for _, t, _ in rows[:5]] + [("something of its own", 1, None)], key=str)
+    got = line_index.remove_shared_lines(docs, 3, own_share=0.5, carry=["lang"]).collect()
+    want = [("one line that is copied", 2, "en")] * 5 + [(f"something of its own, {i}", 2, None) for i in range(3)]
+    assert sorted(((r.text, r.n_dropped, r.lang) for r in got), key=str) == sorted(want, key=str)

@@ -24,11 +24,11 @@ def test_pipeline_stages(spark, data_dir):
     assert last == "mixing" and docs.count() > 0
 
 
-def test_only_near_copies_keep_shared_lines(spark):
+def test_copies_keep_the_lines_that_only_they_share(spark):
     menu = "home and news and sport and weather and travel and more from all of us here"
     own = [" ".join(f"w{i}x{k}" for k in range(8)) for i in range(12)]
     copied = "one article that stands\nin many places"
-    rows = [(i, f"{menu}\n{text}") for i, text in enumerate(own)] + [(100 + i, copied) for i in range(12)]
+    rows = [(i, f"{menu}\n{text}") for i, text in enumerate(own)] + [(100 + i, f"{copied}\n{menu}") for i in range(12)]
     docs = spark.createDataFrame([(i, t, "en", "a", len(t)) for i, t in rows], "doc_id bigint, text string, lang string, source string, n_chars bigint")
     got = {r.doc_id: r.text for r in corpus_pipeline.line_dedup(spark, docs, "").collect()}
     assert got == dict(enumerate(own)) | {100 + i: copied for i in range(12)}
