@@ -19,21 +19,24 @@ from shelfwise.sources.tables import stage
 NEAR = {"shingle_words": 4, "max_bits": 4}
 
 
+def _measured(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``n_chars`` brought in line with the texts."""
+    return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
 def quality_rules(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Documents that the quality rules keep."""
-    return line_frequency.keep_good_documents(docs)
+    """Documents that the quality rules keep, without the boilerplate lines of their hosts."""
+    return _measured(line_frequency.keep_good_documents(docs))
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Texts without lines that ten or more documents hold.
+    """Texts without lines that ten or more documents hold beside text of their own.
 
-    A document that has near copies and would lose more than half of its text is left
-    to the next stage, which keeps one of them.
+    Copies of one text don't make its lines shared ones; the next stage keeps one of them.
     """
-    copies = stage(simhash.ids_with_copies(docs, **NEAR), "ids-with-copies")
     others = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
-    cleaned = line_index.remove_shared_lines(docs, min_documents=10, least_left=0.5, copies=copies, carry=others)
-    return cleaned.withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns)
+    cleaned = line_index.remove_shared_lines(docs, min_documents=10, own_share=0.2, carry=[*others, "n_chars"])
+    return _measured(cleaned).select(*docs.columns)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
