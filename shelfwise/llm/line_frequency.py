@@ -125,7 +125,7 @@ def boilerplate_lines(texts: DataFrame, limits: Limits) -> DataFrame:
 
 
 def _judge(documents: DataFrame, limits: Limits, id_col: str, text_col: str, host_col: str) -> tuple[DataFrame, DataFrame]:
-    """The verdict on each document, and the boilerplate lines of each distinct text."""
+    """The verdict on each document with its host and text hash, and the boilerplate lines of each distinct text."""
     counts = stage(text_counts(documents, id_col, text_col, host_col), "text-counts")
     texts = stage(counts.groupBy("host", "text_hash").agg(F.first("lines").alias("lines")), "texts")
     boilerplate = boilerplate_lines(texts, limits)
@@ -136,7 +136,7 @@ def _judge(documents: DataFrame, limits: Limits, id_col: str, text_col: str, hos
         .join(stage(depleted, "depleted"), ["host", "text_hash"], "left")
         .select(
             F.col("id").alias(id_col), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-            failed.alias("base_failed"), (~failed & F.col("depleted").isNull()).alias("kept"),
+            failed.alias("base_failed"), (~failed & F.col("depleted").isNull()).alias("kept"), "host", "text_hash",
         )
     )
     return verdicts, boilerplate
@@ -150,7 +150,7 @@ def judge_documents(documents: DataFrame, limits: Limits = Limits(), id_col: str
     are copies too, and each gets its row.  NULL and empty texts have no words and
     fail.  A NULL host is a host of its own.  Other columns are not read.
     """
-    return _judge(documents, limits, id_col, text_col, host_col)[0]
+    return _judge(documents, limits, id_col, text_col, host_col)[0].drop("host", "text_hash")
 
 
 def keep_good_documents(documents: DataFrame, limits: Limits = Limits(), id_col: str = "doc_id", text_col: str = "text", host_col: str = "source") -> DataFrame:
@@ -159,10 +159,10 @@ def keep_good_documents(documents: DataFrame, limits: Limits = Limits(), id_col:
     Rows that share an id go if one of them fails.  Texts without such lines stay as they are.
     """
     verdicts, boilerplate = _judge(documents, limits, id_col, text_col, host_col)
-    kept = documents.join(stage(verdicts.where("NOT kept").select(id_col), "rejected"), id_col, "left_anti")
     by_text = stage(boilerplate.groupBy("host", "text_hash").agg(F.collect_set("hash").alias("gone")), "lines-to-remove")
-    by_text = by_text.withColumnsRenamed({c: f"_{c}" for c in by_text.columns})
-    same = (_host(host_col) == F.col("_host")) & (F.xxhash64(F.coalesce(text_col, F.lit(""))) == F.col("_text_hash"))
+    marked = verdicts.select(F.col(id_col).alias("_id"), "kept", "host", "text_hash").join(by_text, ["host", "text_hash"], "left").where("NOT kept OR gone IS NOT NULL")
+    marks = marked.groupBy("_id").agg(F.bool_and("kept").alias("_kept"), F.flatten(F.collect_set("gone")).alias("_gone"))
+    # The marks grow with the corpus, so texts always meet them by id in one shuffle, which no copied text can make uneven.
+    both = documents.join(stage(marks, "marks").hint("merge"), F.col(id_col) == F.col("_id"), "left").where("_kept IS NOT FALSE")
     left = F.array_join(F.filter(F.split(text_col, "\n"), lambda l: ~F.array_contains("_gone", _line_hash(l))), "\n")
-    cleaned = F.when(F.col("_gone").isNull(), F.col(text_col)).otherwise(left)
-    return kept.join(by_text, same, "left").withColumn(text_col, cleaned).select(*documents.columns)
+    return both.withColumn(text_col, F.when(F.size("_gone") > 0, left).otherwise(F.col(text_col))).select(*documents.columns)
