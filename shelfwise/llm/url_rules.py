@@ -2,7 +2,8 @@
 
 A rule names a host and the beginning of a path; it fits that host and all its
 subdomains.  Every URL is expanded into the expressions that could name it: each
-suffix of its host (at dots) with each beginning of its path.  The expressions
+suffix of its host (at dots) with each beginning of its path, as far as some rule is
+that long.  The expressions
 meet the rules on a short hash prefix, the full digest confirms the match, and
 the longest rule that fits decides.  The rule list may be of any size: nothing
 is broadcast unless Spark finds it small.
@@ -29,9 +30,13 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def _host_suffixes(host: Column) -> Column:
-    dots = F.length(host) - F.length(F.replace(host, F.lit("."), F.lit("")))
-    return F.transform(F.sequence(F.lit(-1), -dots - 1, F.lit(-1)), lambda n: F.call_function("substring_index", host, F.lit("."), n))
+def _labels(host: Column) -> Column:
+    """How many labels a host name has: ``a.example.net`` has three."""
+    return F.length(host) - F.length(F.replace(host, F.lit("."), F.lit(""))) + 1
+
+
+def _different(values: DataFrame) -> list[int]:
+    return sorted(r[0] for r in values.distinct().collect() if r[0] is not None)
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_col: str = "url", default: str = "allow") -> DataFrame:
@@ -45,16 +50,19 @@ def judge_urls(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_
     each judged; other columns of ``pages``, whatever their names, are not read.
     """
     urls = pages.select(F.col(id_col).alias("id"), url_host(F.col(url_col)).alias("host"), url_path(F.col(url_col)).alias("path"))
-    # Only path beginnings as long as some rule's path can match; no URL is long enough for many lengths.
-    lengths = sorted(r[0] for r in rules.select(F.length(F.coalesce("path", F.lit("")))).distinct().collect())
-    if not lengths:
+    # Only host suffixes with as many labels as some rule's host, and path beginnings as long as some rule's path,
+    # can match.  Neither takes many different values, and a host of thousands of labels gives as few suffixes as any.
+    labels = _different(rules.select(_labels(F.col("host"))))
+    lengths = _different(rules.select(F.length(F.coalesce("path", F.lit("")))))
+    if not labels:
         return urls.select(F.col("id").alias(id_col), "host", "path", F.lit(None).cast("string").alias("rule"), F.lit(default).alias("verdict"))
 
     digest = F.sha2("expression", 256)
     expressions = (
         urls.select("host", "path")
         .distinct()
-        .withColumn("suffix", F.explode(_host_suffixes(F.col("host"))))
+        .withColumn("labels", F.explode(F.filter(F.array(*map(F.lit, labels)), lambda n: n <= _labels(F.col("host")))))
+        .withColumn("suffix", F.call_function("substring_index", "host", F.lit("."), -F.col("labels")))
         .withColumn("n", F.explode(F.filter(F.array(*map(F.lit, lengths)), lambda n: n <= F.length("path"))))
         .withColumn("expression", F.concat("suffix", F.col("path").substr(F.lit(1), F.col("n"))))
         .withColumn("digest", digest)

@@ -1,6 +1,7 @@
 """URL rules against a plain reading of the same rules over small rows."""
 
 import re
+import time
 
 from shelfwise.llm.url_rules import judge_urls
 
@@ -26,6 +27,16 @@ def test_every_url_gets_the_longest_rule(spark):
     assert got == {i: plain(u) for i, u in enumerate(URLS)}
 
 
+def test_hosts_of_many_labels_cost_no_more_than_others(spark):
+    urls = [f"http://{'a.' * n}net/{n}" for n in range(40_000, 40_020)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string")
+    rules = spark.createDataFrame([*RULES, (None, "/x", "block")], "host string, path string, verdict string")
+    judge_urls(pages.limit(1), rules).collect()
+    start = time.monotonic()
+    assert {r.rule for r in judge_urls(pages, rules).collect()} == {"net/"}
+    assert time.monotonic() - start < 20  # every suffix of each host took 28 seconds a host
+
+
 def test_repeated_rows_and_empty_tables(spark):
     pages = spark.createDataFrame([(1, "http://a.net/"), (1, "http://a.net/"), (None, "http://a.net/")], "page_id bigint, url string")
     rules = spark.createDataFrame(RULES, "host string, path string, verdict string")
