@@ -1,7 +1,8 @@
 """Find secrets in texts, with a random forest that removes false findings.
 
-Any long run of letters and digits may be a key or password, but most are hashes,
-numbers or plain long words.  Each candidate is described by its length, by how often
+Any long run of letters and digits may be a key or password, and so may whatever is
+assigned to the name of a credential, as in ``password = "..."``, however short it is.
+But most are hashes, numbers, placeholders or plain words.  Each candidate is described by its length, by how often
 it changes between kinds of characters, by how much of it is made of words that the
 corpus uses, by the path it was found under, and by the words around it.  A random
 forest trained on labelled findings tells secrets from the rest.
@@ -21,9 +22,13 @@ from pyspark.sql import functions as F
 from shelfwise.llm.text import words
 from shelfwise.sources.tables import stage
 
-#: Candidates are runs of at least so many characters that keys are written with.
+#: Without the name of a credential before them, candidates are runs of at least so many characters that keys are written with.
 MIN_CHARS = 16
 RUN = rf"[A-Za-z0-9+/_-]{{{MIN_CHARS},}}={{0,2}}"
+#: The name of a credential up to the sign that assigns it a value; the name may go on, as in ``token_prod``.
+ASSIGNS = r"""(?i)(?:pass|pwd|secret|token|key|auth|credential)[\w.-]{0,40}["'`\]]*\s?[=:]+["'`]*"""
+#: What stands around a value and isn't a part of it: quotes, commas, and brackets that close after a quote.
+AROUND, CLOSING = "\"'`,;", r"""["'`][,;)}\]]*$"""
 #: A letter sequence is a word of the corpus if so many documents use it.
 WORD_DOCUMENTS = 5
 #: Labelled findings that the forest is fitted to at most; beyond it, a random sample of about this size.
@@ -44,18 +49,36 @@ def _share(pattern: str) -> Column:
 
 
 def candidates(documents: DataFrame, id_col: str, text_col: str, path_col: str) -> DataFrame:
-    """One row for each long run of key characters: where it stands, its value, the words before it and the next one."""
+    """One row for each value that may be a secret: where it stands, the words before it and the next one.
+
+    That is every long run of key characters, and every word or rest of a word that is assigned to the name of a credential.
+    """
     rows = documents.select(F.col(id_col).alias("id"), F.coalesce(F.col(path_col).cast("string"), F.lit("")).alias("path"), words(F.col(text_col)).alias("words"))
-    found = F.filter(F.transform("words", lambda w, i: F.struct(w.alias("word"), i.alias("at"))), lambda w: (F.length(w["word"]) >= MIN_CHARS) & w["word"].rlike(RUN))
+
+    def may_hold_secret(found: Column) -> Column:
+        word, last, name = found["word"], F.get("words", found["at"] - 1), F.get("words", found["at"] - 2)
+        run = (F.length(word) >= MIN_CHARS) & word.rlike(RUN)
+        inside = (F.contains(word, F.lit("=")) | F.contains(word, F.lit(":"))) & word.rlike(ASSIGNS + ".")
+        # Few words end in a sign, so the pattern seldom runs.
+        after = F.substring(last, -1, 1).isin(*"=:\"'`") & F.concat_ws(" ", name, last).rlike(ASSIGNS + "$")
+        return run | inside | F.coalesce(after, F.lit(False))
+
+    found = F.filter(F.transform("words", lambda w, i: F.struct(w.alias("word"), i.alias("at"))), may_hold_secret)
     rows = rows.select("id", "path", "words", F.explode(found).alias("found"))
     rows = rows.select(
         "id", "path", F.col("found.at").alias("at"), F.col("found.word").alias("word"),
         F.array_join(F.slice("words", F.greatest(F.col("found.at") - WORDS_BEFORE, F.lit(0)) + 1, F.least(F.col("found.at"), F.lit(WORDS_BEFORE))), " ").alias("before"),
         F.coalesce(F.get("words", F.col("found.at") + 1), F.lit("")).alias("after"),
     )
-    runs = rows.withColumn("value", F.explode(F.regexp_extract_all("word", F.lit(RUN), F.lit(0))))
+    inside = F.regexp_extract("word", f"{ASSIGNS}(.+)$", 1)
+    named = F.btrim(F.when(inside != "", inside).when(F.col("before").rlike(ASSIGNS + "$"), F.col("word")).otherwise(""), F.lit(AROUND))
+    named = F.btrim(F.regexp_replace(named, CLOSING, ""), F.lit(AROUND))
+    runs = F.regexp_extract_all("word", F.lit(RUN), F.lit(0))
+    # A value that is both assigned and a run counts once; runs that repeat within a word each count.
+    values = F.when((named == "") | F.array_contains(runs, named), runs).otherwise(F.array_append(runs, named))
+    rows = rows.withColumn("value", F.explode(values))
     # What stands before the value in its own word, as in name=value, is the nearest neighbour.
-    return runs.withColumn("label", F.split_part("word", F.col("value"), F.lit(1))).drop("word")
+    return rows.withColumn("label", F.split_part("word", F.col("value"), F.lit(1))).drop("word")
 
 
 def corpus_words(documents: DataFrame, text_col: str) -> DataFrame:
@@ -99,7 +122,8 @@ def scan_secrets(
     """
     found = stage(candidates(documents, id_col, text_col, path_col), "candidates")
     rows = stage(describe(found, corpus_words(documents, text_col)).withColumn("digest", F.sha2("value", 256)), "described")
-    judged = labelled.groupBy("digest").agg(F.max(F.col("is_secret").cast("double")).alias("label")).where("label IS NOT NULL")
+    # Staged, so that Spark sees how few labels there are, or can split a value that very many rows hold.
+    judged = stage(labelled.groupBy("digest").agg(F.max(F.col("is_secret").cast("double")).alias("label")).where("label IS NOT NULL"), "judged")
     train = stage(rows.select("digest", *FEATURES).join(judged, "digest"), "labelled")
     counts = {r[0]: r[1] for r in train.groupBy("label").count().collect()}
     if len(counts) == 2:

@@ -4,7 +4,9 @@ import hashlib
 import random
 import string
 
-from shelfwise.llm.secret_scan import scan_secrets
+from pyspark.sql import functions as F
+
+from shelfwise.llm.secret_scan import candidates, scan_secrets
 
 
 def made_up(rng, i):
@@ -43,6 +45,27 @@ def test_names_before_a_spaced_equals_sign_tell_secrets(spark):
     assert {r.doc_id: r.is_secret for r in scan_secrets(docs, labelled).collect()} == {i: i % 2 == 0 for i in range(200)}
 
 
+def test_short_and_punctuated_values_after_a_credential_name(spark):
+    run = "0123456789abcdef"
+    texts = {  # made up
+        "password=hunter2horse9": ["hunter2horse9"],
+        "password=Tr0ub4dor&3xyz!Qw9z#Lm2p": ["Tr0ub4dor&3xyz!Qw9z#Lm2p"],
+        'the db_passwd = "a.b!c", next': ["a.b!c"],
+        '{"api_key": "x1"}': ["x1"],
+        f"TOKEN: {run}": [run],
+        f"auth=a!{run}": [run, f"a!{run}"],
+        "passwords are words: many": [],
+        "a=b c: d secret": [],
+        "key=": [],
+        "keykey" * 50_000 + "=": ["keykey" * 50_000 + "="],
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").withColumn("source", F.lit("a"))
+    got = {i: [] for i in range(len(texts))}
+    for r in candidates(docs, "doc_id", "text", "source").collect():
+        got[r.id].append(r.value)
+    assert list(got.values()) == list(texts.values())
+
+
 def test_odd_rows(spark):
     value = "AKIA" + "Q7" * 8  # made up
     docs = spark.createDataFrame([(1, None, None), (2, "", "a"), (3, f"k={value},{value}2", None), (3, f"k={value},{value}2", None)], "doc_id bigint, text string, source string")
