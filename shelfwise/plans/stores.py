@@ -17,7 +17,7 @@ from shelfwise.config import ALBERTA, REPORTED_STORES, Store, as_date
 from shelfwise.functions.codes import blank
 from shelfwise.functions.dates import cutoff_date, sale_date, zero_mover
 from shelfwise.functions.money import margin
-from shelfwise.operators.offers import ITEM_KEY, OFFER_NAMES, offers_long, store_offer_blocks
+from shelfwise.operators.offers import ITEM_KEY, OFFER_NAMES, distinct_offers, offers_long, store_offer_blocks
 from shelfwise.operators.taxes import store_tax_text
 from shelfwise.plans.checks import trim_space
 from shelfwise.plans.report import latest_per_scan_code
@@ -31,18 +31,16 @@ def item_keys(inventory: DataFrame) -> DataFrame:
 
 def store_offer_pivot(inventory: DataFrame, stores: Sequence[Store] = REPORTED_STORES) -> DataFrame:
     """One row per item key with every reported store's chosen offer and its number of distinct offers."""
-    chosen = offers_long(inventory.where(F.col("inv_sto_fk").isin([s.key for s in stores])))
-    blocks = chosen.groupBy(*ITEM_KEY).agg(
-        *[
-            F.min(F.when(F.col("inv_sto_fk") == s.key, F.struct(*OFFER_NAMES, "n_offers"))).alias(s.prefix)
-            for s in stores
-        ]
+    # All stores' offers are read, since an item that only other stores carry has a row too.
+    blocks = distinct_offers(inventory).groupBy(*ITEM_KEY).agg(
+        *[F.min(F.when(F.col("inv_sto_fk") == s.key, F.struct(*OFFER_NAMES))).alias(s.prefix) for s in stores],
+        *[F.count(F.when(F.col("inv_sto_fk") == s.key, 1)).alias(f"offers_{s.prefix}") for s in stores],
     )
     cols = [*ITEM_KEY]
     for s in stores:
         cols += [F.col(f"{s.prefix}.{n}").alias(f"{s.prefix}_{n}") for n in OFFER_NAMES]
-        cols.append(F.coalesce(F.col(f"{s.prefix}.n_offers"), F.lit(0)).alias(f"offers_{s.prefix}"))
-    return item_keys(inventory).join(blocks, ITEM_KEY, "left").select(*cols)
+        cols.append(f"offers_{s.prefix}")
+    return blocks.select(*cols)
 
 
 def store_offers_long(inventory: DataFrame, stores: DataFrame) -> DataFrame:
