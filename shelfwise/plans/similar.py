@@ -1,15 +1,23 @@
-"""Near-duplicate item records: an exact edit-distance self-join on catalog texts.
+"""Near-duplicate item records: exact edit-distance self-joins on catalog texts.
 
 Two item texts (brand, name and size, lower-cased with runs of white space
-folded) are near duplicates when one turns into the other with at most
-``max_edits`` single-character insertions, deletions or substitutions, and at
-most one edit per ten characters of the longer text, so that short texts such
-as ``"coke 12oz"`` and ``"coke 16oz"`` stay apart.  Their numbers (sizes,
-counts, pack sizes) must also be the same, in the same order: ``"beans 250 g"``
-and ``"beans 500 g"`` are two products, not one typed twice.
-
-Comparing every pair is quadratic, so candidates come from a segment index
-that is still exact.  Cut a text ``s`` of length ``n`` into ``max_edits + 2``
+folded) are near duplicates when one turns into the other with at most one
+single-character insertion, deletion or substitution per ten characters of the
+longer text, so that short texts such as ``"coke 12oz"`` and ``"coke 16oz"``
+stay apart.  Their numbers (sizes, counts, pack sizes) must also be the same,
+in the same order: ``"beans 250 g"`` and ``"beans 500 g"`` are two products, not
+one typed twice.  There are three ways to be that near, each with its own join:
+
+* Up to ``max_edits`` edits may stand anywhere (``similar_text_pairs``).
+* More edits, as long texts allow them, must be spelling mistakes: the words line
+  up one to one and differ by one letter at most (``misspelled_text_pairs``).
+  Four edits in one place replace a word, and ``"smooth mor vitamin"`` and
+  ``"smooth tav vitamin"`` are different products.
+* One wrong digit in a number, with all else the same (``digit_typo_pairs``).
+  Such a pair may also be two sizes of a product, so it is marked.
+
+Comparing every pair is quadratic, so candidates for the first join come from a
+segment index that is still exact.  Cut a text ``s`` of length ``n`` into ``max_edits + 2``
 consecutive segments.  At most ``max_edits`` edits touch at most that many
 segments, so any text ``r`` within reach of ``s`` holds two of the segments
 untouched, each shifted by some ``d``: the edits before the first number at
@@ -34,11 +42,16 @@ import itertools
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.operators.graph import connected_components, star_edges
 from shelfwise.operators.offers import ITEM_KEY
+from shelfwise.sources.tables import stage
 
+#: Edits that may stand anywhere in a text.
 MAX_EDITS = 2
 CHARS_PER_EDIT = 10
 KEYED_SEGMENTS = 2
+#: In words shorter than this, another letter makes another word.
+MISSPELLED_LETTERS = 5
 
 
 def normalized_text(*cols: Column) -> Column:
@@ -154,25 +167,93 @@ def similar_text_pairs(texts: DataFrame, max_edits: int = MAX_EDITS, keyed: int
     return scored.where((F.col("edits") >= 0) & (F.col("edits") <= budget))
 
 
+def _spellings(word: Column) -> Column:
+    """The word and, if it is long enough to be misspelled, the word without each one of its letters.
+
+    Two words that are one edit apart have one of these in common.
+    """
+    without = F.transform(F.sequence(F.lit(1), F.length(word)), lambda i: F.concat(F.substring(word, F.lit(1), i - 1), F.substring(word, i + 1, F.length(word))))
+    return F.when(F.length(word) >= MISSPELLED_LETTERS, F.array_union(F.array(word), without)).otherwise(F.array(word))
+
+
+def misspelled_text_pairs(texts: DataFrame, more_than: int = MAX_EDITS) -> DataFrame:
+    """(text_a, text_b, edits) for distinct texts with the same numbers whose words, taken in order, are the same
+    or one edit apart, text_a < text_b; with more than ``more_than`` edits and at most one per ten characters.
+
+    Words that are one edit apart, directly or through other words of the catalog, form a family.  With
+    each word replaced by the smallest of its family, the texts of a pair read the same, so
+    they meet in an equality join; texts that only share some words don't.
+    """
+    # The fewest characters with which more than ``more_than`` edits are allowed.
+    texts = texts.select("text").where(F.length("text") >= CHARS_PER_EDIT * (more_than + 1))
+    placed = texts.select("text", F.posexplode(F.split("text", " ")).alias("place", "word"))
+    words = placed.select("word").distinct().where(F.length("word") >= MISSPELLED_LETTERS - 1)
+    families = connected_components(star_edges(words.select("word", F.explode(_spellings(F.col("word"))).alias("spelling")), "spelling", "word"))
+    respelled = (
+        placed.join(families.select(F.col("node").alias("word"), "component"), "word", "left")
+        .groupBy("text")
+        .agg(F.array_sort(F.collect_list(F.struct("place", F.coalesce("component", "word").alias("word")))).alias("words"))
+        .select("text", numbers(F.col("text")).alias("numbers"), F.array_join("words.word", " ").alias("respelled"))
+    )
+    respelled = stage(respelled, "respelled")
+
+    def misspelled(a: Column, b: Column) -> Column:
+        return (a == b) | ((F.greatest(F.length(a), F.length(b)) >= MISSPELLED_LETTERS) & (F.levenshtein(a, b, 1) >= 0))
+
+    pairs = (
+        respelled.withColumnRenamed("text", "text_a")
+        .join(respelled.withColumnRenamed("text", "text_b"), ["numbers", "respelled"])
+        .where(F.col("text_a") < F.col("text_b"))
+        .where(F.forall(F.zip_with(F.split("text_a", " "), F.split("text_b", " "), misspelled), lambda same: same))
+        .select("text_a", "text_b", F.levenshtein("text_a", "text_b").alias("edits"))
+    )
+    budget = F.floor(F.greatest(F.length("text_a"), F.length("text_b")) / CHARS_PER_EDIT)
+    return pairs.where((F.col("edits") > more_than) & (F.col("edits") <= budget))
+
+
+def digit_typo_pairs(texts: DataFrame) -> DataFrame:
+    """(text_a, text_b, edits) for texts that differ in one digit of a number of two or more digits, text_a < text_b.
+
+    At most ten texts agree in everything but one digit, so no group is large.
+    """
+    text, at = F.col("text"), F.col("at")
+    digits = F.filter(
+        F.sequence(F.lit(1), F.length(text)),
+        lambda i: F.substring(text, i, 1).rlike("[0-9]") & F.substring(text, F.greatest(i - 1, F.lit(1)), 3).rlike("[0-9]{2}"),
+    )
+    masked = (
+        texts.where(text.rlike("[0-9]{2}") & (F.length(text) >= CHARS_PER_EDIT))
+        .select("text", F.explode(digits).alias("at"))
+        .select("text", "at", F.concat(F.substring(text, F.lit(1), at - 1), F.lit("#"), F.substring(text, at + 1, F.length(text))).alias("rest"))
+    )
+    pairs = masked.withColumnRenamed("text", "text_a").join(masked.withColumnRenamed("text", "text_b"), ["at", "rest"])
+    return pairs.where(F.col("text_a") < F.col("text_b")).select("text_a", "text_b", F.lit(1).alias("edits"))
+
+
 def item_near_duplicates(inventory: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
-    """Pairs of different item keys whose brand, name and size read the same or nearly the same."""
+    """Pairs of different item keys whose brand, name and size read the same or nearly the same.
+
+    ``same_numbers`` is false where a digit differs, which may be a typing error or another size.
+    """
     items = inventory.select(*ITEM_KEY, normalized_text(F.col("brd_name"), F.col("inv_name"), F.col("inv_size")).alias("text")).where(
         F.col("text") != ""
     ).groupBy(*ITEM_KEY).agg(F.min("text").alias("text"))
     item = F.struct(*ITEM_KEY)
-    reps = items.groupBy("text").agg(F.min(item).alias("rep"))
+    reps = stage(items.groupBy("text").agg(F.min(item).alias("rep")), "item-texts")
     same = (
         items.join(reps, "text")
         .where(item != F.col("rep"))
-        .select(F.col("rep").alias("a"), item.alias("b"), F.col("text").alias("text_a"), F.col("text").alias("text_b"), F.lit(0).alias("edits"))
+        .select(F.col("rep").alias("a"), item.alias("b"), F.col("text").alias("text_a"), F.col("text").alias("text_b"), F.lit(0).alias("edits"), F.lit(True).alias("same_numbers"))
     )
-    near = similar_text_pairs(reps.select("text"), max_edits)
+    texts = reps.select("text")
+    near = similar_text_pairs(texts, max_edits).unionByName(misspelled_text_pairs(texts, max_edits)).withColumn("same_numbers", F.lit(True))
+    near = near.unionByName(digit_typo_pairs(texts).withColumn("same_numbers", F.lit(False)))
     ra = reps.select(F.col("text").alias("text_a"), F.col("rep").alias("a"))
     rb = reps.select(F.col("text").alias("text_b"), F.col("rep").alias("b"))
-    close = near.join(ra, "text_a").join(rb, "text_b").select("a", "b", "text_a", "text_b", "edits")
+    close = near.join(ra, "text_a").join(rb, "text_b").select("a", "b", "text_a", "text_b", "edits", "same_numbers")
     pairs = same.unionByName(close)
     return pairs.select(
         F.col("a.inv_pk").alias("inv_pk_a"), F.col("a.inv_cpk").alias("inv_cpk_a"),
         F.col("b.inv_pk").alias("inv_pk_b"), F.col("b.inv_cpk").alias("inv_cpk_b"),
-        "text_a", "text_b", "edits",
+        "text_a", "text_b", "edits", "same_numbers",
     )

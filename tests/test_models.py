@@ -1,6 +1,8 @@
 """Suggestions, scores and near duplicates: brute-force checks and held-out accuracy."""
 
 import datetime as dt
+import itertools
+import random
 import re
 from decimal import Decimal
 
@@ -14,7 +16,7 @@ from shelfwise.plans.models import (
     margin_anomaly_flags,
     retail_price_suggestion,
 )
-from shelfwise.plans.similar import item_near_duplicates, normalized_text, similar_text_pairs
+from shelfwise.plans.similar import digit_typo_pairs, item_near_duplicates, misspelled_text_pairs, normalized_text, similar_text_pairs
 from shelfwise.schemas import INVENTORY_MASTER
 from shelfwise.sources.catalog import load_catalog
 
@@ -97,6 +99,43 @@ def test_similar_text_pairs_equal_brute_force(spark, data_dir):
     assert ("abcdefghij", "zbcdefghij") in got
 
 
+def test_misspelled_text_pairs_equal_brute_force(spark, data_dir):
+    inv = load_catalog(spark, f"{data_dir}/sf0.001").inventory
+    texts = {r[0] for r in inv.select(normalized_text(F.col("brd_name"), F.col("inv_name"), F.col("inv_size"))).distinct().collect()} - {""}
+    # Made-up typing errors: one letter changed, left out or added in each of several words.
+    rnd = random.Random(5)
+    for text in rnd.sample(sorted(texts), 150):
+        for n in (3, 4, 7):
+            words = text.split(" ")
+            for i in rnd.sample(range(len(words)), min(n, len(words))):
+                at = rnd.randrange(len(words[i]))
+                words[i] = words[i][:at] + rnd.choice(["", "e", "é" + words[i][at]]) + words[i][at + 1:]
+            texts.add(" ".join(w for w in words if w))
+    # A long text with more errors than any short one may have, and a word replaced as a whole.
+    long = "whole roasted coffee beans from small farms " * 8 + "250 g"
+    texts |= {long, long.replace("coffee", "cofee"), "yorwyn smooth mor vitamin d3 946 ml", "yorwyn smooth tav vitamin d3 946 ml"}
+
+    def one_apart(x, y):
+        return x == y or (max(len(x), len(y)) >= 5 and abs(len(x) - len(y)) <= 1 and _edits(x, y) <= 1)
+
+    alike, expected = {}, {}
+    for t in texts:
+        alike.setdefault((t.count(" "), tuple(re.findall("[0-9]+", t))), []).append(t)
+    for group in alike.values():
+        for a, b in itertools.combinations(sorted(group), 2):
+            if all(map(one_apart, a.split(" "), b.split(" "))) and 3 <= (e := _edits(a, b)) <= max(len(a), len(b)) // 10:
+                expected[a, b] = e
+    got = misspelled_text_pairs(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
+    assert len(got) == len(expected) and {(r.text_a, r.text_b): r.edits for r in got} == expected
+    assert expected[long.replace("coffee", "cofee"), long] == 8 and min(expected.values()) == 3
+
+
+def test_digit_typo_pairs(spark):
+    texts = ["cola 12 x 355 ml", "cola 12 x 335 ml", "cola 13 x 335 ml", "cola zero 355 ml", "sea salt 1 kg", "sea salt 2 kg", "tea 12 ct", "tea 13 ct", "355 ml cola", "365 ml cola", ""]
+    got = {(r.text_a, r.text_b) for r in digit_typo_pairs(spark.createDataFrame([(t,) for t in texts], "text string")).collect()}
+    assert got == {("cola 12 x 335 ml", "cola 12 x 355 ml"), ("cola 12 x 335 ml", "cola 13 x 335 ml"), ("355 ml cola", "365 ml cola")}
+
+
 def test_near_duplicates_link_identical_texts_to_one_item(spark, data_dir):
     inv = load_catalog(spark, f"{data_dir}/odd").inventory
     pairs = item_near_duplicates(inv)
@@ -104,14 +143,13 @@ def test_near_duplicates_link_identical_texts_to_one_item(spark, data_dir):
     same = pairs.where("edits = 0 AND text_a = text_b")
     # Each item appears at most once as the second member of an identical-text pair.
     assert same.groupBy("inv_pk_b", "inv_cpk_b").count().where("count > 1").count() == 0
-    assert pairs.where("edits < 0 OR edits > 2 OR (edits > 0 AND text_a >= text_b)").count() == 0
+    assert pairs.where("edits < 0 OR edits > greatest(length(text_a), length(text_b)) / 10 OR (edits > 0 AND text_a >= text_b)").count() == 0
+    assert pairs.where("same_numbers != (regexp_extract_all(text_a, '[0-9]+', 0) = regexp_extract_all(text_b, '[0-9]+', 0))").count() == 0
 
 
 def test_sub_dept_model_learns_from_item_words(spark):
     # Made-up catalog texts: the product words decide the sub-department, the
     # brand words are noise shared by every sub-department.
-    import random
-
     rnd = random.Random(3)
     products = {"10": ["greek yogurt", "skyr", "kefir"], "20": ["penne", "fusilli", "rigatoni"], "30": ["shampoo", "conditioner", "body wash"]}
     brands = ["alpen", "briqua", "zuvel", "norfen", "ost", "bel", "sel", "milun"]
