@@ -49,7 +49,8 @@ def training_mix(spark: SparkSession, source_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Archive all pages, read the archives back and describe each page's record."""
     archives = warc.archive_pages(read(spark, source_dir, "pages"), f"{shared_folder(spark)}/warc-{uuid.uuid4().hex}")
-    captures = warc.assemble_captures(stage(warc.read_archives(archives), "records"))
+    described = stage(warc.read_archives(archives, with_payload=False), "records")
+    captures = warc.assemble_captures(warc.read_archives(archives), described)
     return captures.select(
         warc.note("metadata.payload", "capture-id").cast("bigint").alias("page_id"),
         "response.payload_bytes",

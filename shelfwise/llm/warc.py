@@ -31,6 +31,10 @@ from shelfwise.sources.tables import stage
 REVISIT_BYTES = 100
 CRLF = b"\r\n"
 RECORD = "record_id string, type string, uri string, concurrent_to array<string>, refers_to string, headers map<string,string>, http string, payload binary, payload_bytes bigint, payload_digest string"
+#: Types of the records that hold what was captured; the others describe them.
+MAIN = ("response", "revisit", "resource")
+#: Headers that have a column of their own.
+PARSED = {"warc-type", "warc-record-id", "warc-target-uri", "warc-concurrent-to", "warc-refers-to", "content-length"}
 #: Bytes of records in one batch that a reading task hands to Spark.
 BATCH_BYTES = 16 << 20
 
@@ -106,15 +110,15 @@ def parse_records(stream: BinaryIO) -> Iterator[dict]:
         yield {
             "record_id": own.get("warc-record-id", "").strip("<>"), "type": own.get("warc-type"), "uri": own.get("warc-target-uri"),
             "concurrent_to": [v.strip("<>") for k, v in headers if k == "warc-concurrent-to"], "refers_to": own["warc-refers-to"].strip("<>") if "warc-refers-to" in own else None,
-            "headers": list(own.items()), "http": http, "payload": payload, "payload_bytes": size, "payload_digest": digest,
+            "headers": [(k, v) for k, v in own.items() if k not in PARSED], "http": http, "payload": payload, "payload_bytes": size, "payload_digest": digest,
         }
 
 
 def read_archives(archives: DataFrame, with_payload: bool = True) -> DataFrame:
     """All records of the archives named in the column ``path``; see ``RECORD`` for the columns.
 
-    Each archive is read as a stream by one task.  Without payloads, only their
-    size and digest are returned.
+    Each archive is read as a stream by one task.  ``headers`` has those without a column of
+    their own.  Without payloads, only the size and digest of what was captured are returned.
     """
     schema = pa.schema(
         [("record_id", pa.string()), ("type", pa.string()), ("uri", pa.string()), ("concurrent_to", pa.list_(pa.string())), ("refers_to", pa.string()), ("headers", pa.map_(pa.string(), pa.string()))]
@@ -128,7 +132,7 @@ def read_archives(archives: DataFrame, with_payload: bool = True) -> DataFrame:
             with files.open_input_stream(name, compression=None) as raw, gzip.open(raw) if name.endswith(".gz") else io.BufferedReader(raw) as stream:
                 for record in parse_records(stream):
                     held += 1000 + len(record["payload"])
-                    rows.append(record if with_payload else record | {"payload": b"" if record["type"] != "metadata" else record["payload"]})
+                    rows.append(record if with_payload else record | {"payload": b"" if record["type"] in MAIN else record["payload"]})
                     if held >= BATCH_BYTES:
                         yield pa.RecordBatch.from_pylist(rows, schema)
                         rows, held = [], 0
@@ -138,20 +142,24 @@ def read_archives(archives: DataFrame, with_payload: bool = True) -> DataFrame:
     return archives.select("path").repartition(max(1, archives.count()), "path").mapInArrow(read, RECORD)
 
 
-def assemble_captures(records: DataFrame) -> DataFrame:
+def assemble_captures(records: DataFrame, described: DataFrame | None = None) -> DataFrame:
     """One nested row for each capture: (capture_id, uri, response, request, metadata).
 
     ``capture_id`` is the identifier of the response, revisit or resource record;
     ``response`` is that record.  Requests and metadata belong to it if either names the
     other in WARC-Concurrent-To; they are NULL if there is none.  Of several, the one
     with the smallest identifier counts, and a record that is there twice counts once.
+
+    ``described`` is the same records read without payloads, from which requests, metadata and
+    links are then taken.  Written to a table, it saves reading all payloads for each of them.
     """
+    described = described or records
     columns = [c for c in records.columns if c != "record_id"]
     whole = F.struct("record_id", *columns)
-    main = F.col("type").isin("response", "revisit", "resource")
-    others = records.where(F.col("type").isin("request", "metadata"))
+    main = F.col("type").isin(*MAIN)
+    others = described.where(F.col("type").isin("request", "metadata"))
     named = F.explode("concurrent_to")
-    links = others.select("record_id", named.alias("capture_id")).unionByName(records.where(main).select(F.col("record_id").alias("capture_id"), named.alias("record_id")))
+    links = others.select("record_id", named.alias("capture_id")).unionByName(described.where(main).select(F.col("record_id").alias("capture_id"), named.alias("record_id")))
     parts = (
         others.join(links.distinct(), "record_id")
         .groupBy("capture_id")

@@ -23,7 +23,7 @@ def test_round_trip(spark, folder):
     pages = spark.createDataFrame([(*p, "clash") for p in PAGES], "page_id bigint, url string, html string, payload string")
     archives = archive_pages(pages, folder)
     assert archives.agg(F.sum("records")).first()[0] == 3 * len(PAGES)
-    captures = assemble_captures(read_archives(archives))
+    captures = assemble_captures(read_archives(archives), read_archives(archives, with_payload=False))
     got = {
         int(r.id): r
         for r in captures.select(note("metadata.payload", "capture-id").alias("id"), note("metadata.payload", "first-capture-id").alias("first"), "response", "request").collect()
