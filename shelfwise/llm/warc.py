@@ -29,6 +29,8 @@ from shelfwise.sources.tables import stage
 
 #: Payloads below this size are always written in full.
 REVISIT_BYTES = 100
+#: Beyond this level, archives of web pages take half as much time again for a hundredth less space.
+GZIP_LEVEL = 4
 CRLF = b"\r\n"
 RECORD = "record_id string, type string, uri string, concurrent_to array<string>, refers_to string, headers map<string,string>, http string, payload binary, payload_bytes bigint, payload_digest string"
 #: Types of the records that hold what was captured; the others describe them.
@@ -37,6 +39,8 @@ MAIN = ("response", "revisit", "resource")
 PARSED = {"warc-type", "warc-record-id", "warc-target-uri", "warc-concurrent-to", "warc-refers-to", "content-length"}
 #: Bytes of records in one batch that a reading task hands to Spark.
 BATCH_BYTES = 16 << 20
+#: Bytes read ahead from an archive.
+READ_BYTES = 1 << 20
 
 
 def record_uri(capture_id: object, kind: str) -> str:
@@ -45,10 +49,10 @@ def record_uri(capture_id: object, kind: str) -> str:
 
 
 def _record(kind: str, record_id: str, uri: str, block: bytes, **more: str | None) -> bytes:
-    """One archive record.  Header values can't hold line breaks, which would end them."""
-    headers = {"WARC-Type": kind, "WARC-Record-ID": f"<{record_id}>", "WARC-Date": "1970-01-01T00:00:00Z", "WARC-Target-URI": uri}
+    """One archive record.  Line breaks in the address would end its header, so they become spaces."""
+    headers = {"WARC-Type": kind, "WARC-Record-ID": f"<{record_id}>", "WARC-Date": "1970-01-01T00:00:00Z", "WARC-Target-URI": re.sub(r"[\r\n]+", " ", uri)}
     headers |= {k.replace("_", "-"): v for k, v in more.items() if v is not None} | {"Content-Length": str(len(block))}
-    lines = "".join(f"{k}: {re.sub(r'[\r\n]+', ' ', v)}\r\n" for k, v in headers.items())
+    lines = "".join(f"{k}: {v}\r\n" for k, v in headers.items())
     return b"WARC/1.1\r\n" + lines.encode() + CRLF + block + CRLF + CRLF
 
 
@@ -81,7 +85,7 @@ def write_archives(captures: DataFrame, folder: str) -> DataFrame:
                 for row in zip(*batch.columns, strict=True):
                     capture_id, url, payload, refers_to = (x.as_py() for x in row)
                     for record in capture_records(capture_id, url or "", payload or b"", refers_to):
-                        out.write(gzip.compress(record, 6, mtime=0))
+                        out.write(gzip.compress(record, GZIP_LEVEL, mtime=0))
                         records += 1
         yield pa.RecordBatch.from_pydict({"path": [f"{folder}/{name}"], "records": [records]})
 
@@ -129,7 +133,7 @@ def read_archives(archives: DataFrame, with_payload: bool = True) -> DataFrame:
         for path in (p.as_py() for batch in batches for p in batch.column(0)):
             files, name = fs.FileSystem.from_uri(path)
             rows, held = [], 0
-            with files.open_input_stream(name, compression=None) as raw, gzip.open(raw) if name.endswith(".gz") else io.BufferedReader(raw) as stream:
+            with files.open_input_stream(name, compression="gzip" if name.endswith(".gz") else None) as raw, io.BufferedReader(raw, READ_BYTES) as stream:
                 for record in parse_records(stream):
                     held += 1000 + len(record["payload"])
                     rows.append(record if with_payload else record | {"payload": b"" if record["type"] in MAIN else record["payload"]})
@@ -159,9 +163,12 @@ def assemble_captures(records: DataFrame, described: DataFrame | None = None) ->
     main = F.col("type").isin(*MAIN)
     others = described.where(F.col("type").isin("request", "metadata"))
     named = F.explode("concurrent_to")
-    links = others.select("record_id", named.alias("capture_id")).unionByName(described.where(main).select(F.col("record_id").alias("capture_id"), named.alias("record_id")))
+    # Most archives name the capture in its requests and metadata. What captures name themselves is staged,
+    # so that Spark sees how little it is; a record that is linked both ways counts once all the same.
+    links = stage(described.where(main).select(F.col("record_id").alias("capture_id"), named.alias("record_id")), "links")
     parts = (
-        others.join(links.distinct(), "record_id")
+        others.select("*", named.alias("capture_id"))
+        .unionByName(others.join(links, "record_id"))
         .groupBy("capture_id")
         .agg(*[F.min_by(F.when(F.col("type") == t, whole), F.when(F.col("type") == t, F.col("record_id"))).alias(t) for t in ("request", "metadata")])
     )
