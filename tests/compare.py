@@ -59,3 +59,22 @@ def diff(spark: Counter, oracle: Counter, limit: int = 5) -> str:
         f"spark rows {sum(spark.values())}, oracle rows {sum(oracle.values())}\n"
         f"only in spark: {only_s}\nonly in oracle: {only_o}"
     )
+
+
+def shuffled_bytes(df) -> int:
+    """Run ``df`` and return the bytes that its plan wrote to shuffles, those of reused exchanges once."""
+    def total(node) -> int:
+        name = node.getClass().getSimpleName()
+        if name.startswith("Reused"):
+            return 0
+        if name == "AdaptiveSparkPlanExec":
+            return total(node.executedPlan())
+        if name.endswith("QueryStageExec"):
+            return total(node.plan())
+        written = node.metrics().get("shuffleBytesWritten") if name == "ShuffleExchangeExec" else None
+        children = node.children()
+        return (written.get().value() if written else 0) + sum(total(children.apply(i)) for i in range(children.size()))
+
+    execution = df._jdf.queryExecution()
+    execution.executedPlan().execute().count()
+    return total(execution.executedPlan())

@@ -16,9 +16,11 @@ from shelfwise.plans.models import (
     margin_anomaly_flags,
     retail_price_suggestion,
 )
+from shelfwise.plans import similar
 from shelfwise.plans.similar import digit_typo_pairs, item_near_duplicates, misspelled_text_pairs, normalized_text, similar_text_pairs
 from shelfwise.schemas import INVENTORY_MASTER
 from shelfwise.sources.catalog import load_catalog
+from tests.compare import shuffled_bytes
 
 
 def _inventory(spark, rows):
@@ -99,6 +101,20 @@ def test_similar_text_pairs_equal_brute_force(spark, data_dir):
     assert ("abcdefghij", "zbcdefghij") in got
 
 
+def test_near_texts_are_found_at_a_few_hundred_bytes_a_text(spark, monkeypatch):
+    # Made-up item texts, all different.
+    texts = spark.range(5000).selectExpr("concat('brand ', substring(sha1(cast(id AS string)), 1, 24), ' 250 g') AS text")
+    sizes, staged = [], similar.stage
+
+    def stage(df, name="table"):
+        if name == "pairs":
+            sizes.append(shuffled_bytes(df))
+        return staged(df, name)
+
+    monkeypatch.setattr(similar, "stage", stage)
+    assert shuffled_bytes(similar_text_pairs(texts)) + sum(sizes) < 1000 * 5000
+
+
 def test_misspelled_text_pairs_equal_brute_force(spark, data_dir):
     inv = load_catalog(spark, f"{data_dir}/sf0.001").inventory
     texts = {r[0] for r in inv.select(normalized_text(F.col("brd_name"), F.col("inv_name"), F.col("inv_size"))).distinct().collect()} - {""}
