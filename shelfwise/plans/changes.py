@@ -30,10 +30,12 @@ def _moment(at: dt.datetime) -> Column:
 def apply_changes(inventory: DataFrame, changes: DataFrame) -> DataFrame:
     """The inventory after each item's last change in each store: its rows replaced by one, added or removed.
 
-    Rows without changes stay as they are, repeats included.
+    Rows without changes stay as they are, repeats included.  They are matched by item, so that
+    those of an item stay together and what is next computed for each item or code shuffles fewer rows.
     """
     last = last_per_key(changes, STOCK_KEY, [F.col("chg_at"), F.col("chg_pk")])
-    unchanged = inventory.join(last.select(*STOCK_KEY), STOCK_KEY, "left_anti").select(*inventory.columns)
+    changed = last.groupBy(*ITEM_KEY).agg(F.collect_set("inv_sto_fk").alias("_changed"))
+    unchanged = inventory.join(changed, ITEM_KEY, "left").where(~F.coalesce(F.array_contains("_changed", F.col("inv_sto_fk")), F.lit(False))).select(*inventory.columns)
     return unchanged.unionByName(last.where(LEAVES_ROW).select(*inventory.columns))
 
 

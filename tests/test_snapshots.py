@@ -7,9 +7,10 @@ import pytest
 
 from shelfwise import jobs
 from shelfwise.plans.publish import publish_month, read_month, read_months
+from shelfwise.plans.report import item_report
 from shelfwise.schemas import INVENTORY_CHANGES, INVENTORY_MASTER
 from shelfwise.sources import tables
-from tests.compare import spark_rows
+from tests.compare import shuffled_bytes, spark_rows
 
 
 def report(spark, *codes):
@@ -83,3 +84,20 @@ def test_offer_history_grows_with_each_delivery(spark, tmp_path):
     write("twice", "inventory_changes", INVENTORY_CHANGES, second)
     got = spark_rows(jobs.offer_history(spark, f"{tmp_path}/twice"))
     assert got == spark_rows(jobs.offer_history(spark, f"{tmp_path}/once")) and sum(got.values()) == 5
+
+
+def test_a_report_shuffles_the_texts_of_its_rows_twice_at_most(spark):
+    # Made-up items: long texts that don't compress, one row each.
+    fixed = {"inv_pk": "id", "inv_cpk": "1", "inv_sto_fk": "12", "inv_scancode": "id", "inv_fml_fk": "id", "inv_fml_cfk": "1"}
+    text = "concat_ws('', transform(sequence(1, 10), i -> base64(unhex(sha2(concat(id, ' ', i), 256)))))"
+    values = fixed | {"inv_name": text}
+    inventory = spark.range(2000).selectExpr(*[f"CAST({values.get(f.name, 'NULL')} AS {f.dataType.simpleString()}) AS {f.name}" for f in INVENTORY_MASTER])
+    taxes = spark.range(2000).selectExpr("id AS ilt_pk", "id AS ilt_inv_fk", "1 AS ilt_inv_cfk", "12 AS ilt_sto_fk", "2 AS ilt_tax_fk")
+    lines = spark.range(2000).selectExpr("id AS fml_pk", "1 AS fml_cpk", "'line' AS fml_name")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        written = shuffled_bytes(item_report(inventory, taxes, lines, "2025-12-01"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert 440 * 2000 < written < 2.5 * 440 * 2000
