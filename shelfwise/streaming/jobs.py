@@ -22,7 +22,7 @@ from shelfwise.functions.tax import tax_status
 from shelfwise.operators.choose import latest_first
 from shelfwise.operators.offers import ITEM_KEY
 from shelfwise.plans.audit import CURRENT_AUDIT_COLUMNS, SHEET_LINE_KEY, audit_with_lookup, report_lookup
-from shelfwise.plans.changes import apply_changes
+from shelfwise.plans.changes import STOCK_KEY, apply_changes
 from shelfwise.plans.report import item_report, report_columns
 from shelfwise.schemas import INVENTORY_CHANGES, INVENTORY_MASTER, ITEM_TAX_LINKS, PRICE_SHEET_LINES
 from shelfwise.sources.tables import latest_table, stage
@@ -142,13 +142,15 @@ def live_item_report(
         session = batch.sparkSession
         batch.write.mode("overwrite").parquet(f"{root}/changes/{BATCH}={batch_id}")
         arrived = session.read.parquet(f"{root}/changes").where(F.col(BATCH) <= batch_id)
-        now = stage(apply_changes(inventory, arrived), "inventory")
+        # Which items are concerned takes only their codes; only those items' whole rows are brought up to date.
+        coded = [*STOCK_KEY, "inv_scancode"]
+        now = stage(apply_changes(inventory.select(*coded), arrived.select(*coded, "chg_at", "chg_pk", "chg_op")), "item-codes")
         items = stage(batch.select(*ITEM_KEY).distinct(), "changed-items")
         had = inventory.select(*ITEM_KEY, "inv_scancode").unionByName(arrived.select(*ITEM_KEY, "inv_scancode"))
         had = had.unionByName(now.select(*ITEM_KEY, "inv_scancode")).join(items, ITEM_KEY, "left_semi")
         codes = stage(had.select(blank("inv_scancode").alias("scan_code")).distinct(), "changed-codes")
-        sharing = now.join(codes, blank("inv_scancode") == F.col("scan_code"), "left_semi").select(*ITEM_KEY).distinct()
-        rows = now.join(stage(sharing, "items-with-codes"), ITEM_KEY, "left_semi")
+        sharing = stage(now.join(codes, blank("inv_scancode") == F.col("scan_code"), "left_semi").select(*ITEM_KEY).distinct(), "items-with-codes")
+        rows = stage(apply_changes(inventory.join(sharing, ITEM_KEY, "left_semi"), arrived.join(sharing, ITEM_KEY, "left_semi")), "inventory")
         report = item_report(rows, tax_links, family_lines, as_of).withColumn("shown", F.lit(True))
         return codes.join(report, "scan_code", "left")
 

@@ -4,6 +4,7 @@ import datetime as dt
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfwise import jobs
 from shelfwise.plans.audit import CURRENT_AUDIT_COLUMNS, current_lines, current_price_audit
@@ -105,3 +106,20 @@ def test_live_item_report_equals_the_report_built_afterwards(spark, data_dir, tm
     changes.where("chg_at < '2025-11-25'").coalesce(1).write.mode("append").parquet(f"{tmp_path}/changes")
     assert live() == built(changes)
     assert live() == built(changes)
+
+
+def test_live_item_report_updates_only_items_that_changes_concern(spark, data_dir, tmp_path, monkeypatch):
+    source, staged, sizes = load_catalog(spark, f"{data_dir}/odd"), streams.stage, {}
+
+    def stage(df, name="table"):
+        out = staged(df, name)
+        sizes[name] = out.count()
+        return out
+
+    monkeypatch.setattr(streams, "stage", stage)
+    # Made-up change: one item gets another name.
+    item = source.inventory.where("inv_scancode > ''").orderBy("inv_scancode", "inv_pk", "inv_cpk", "inv_sto_fk").limit(1)
+    change = item.selectExpr("1L AS chg_pk", "TIMESTAMP_NTZ '2025-11-20 10:00:00' AS chg_at", "'U' AS chg_op", "*").withColumn("inv_name", F.lit("renamed"))
+    change.coalesce(1).write.parquet(f"{tmp_path}/changes")
+    streams.live_item_report(spark, f"{tmp_path}/changes", source.inventory, source.tax_links, source.family_lines, dt.date(2025, 12, 1), f"{tmp_path}/live")
+    assert 0 < sizes["inventory"] < 0.1 * source.inventory.count()
